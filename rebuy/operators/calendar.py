@@ -139,3 +139,28 @@ def collect_cutoffs(calendar: DataFrame) -> list[dt.date]:
     if not dates:
         raise NoCutoffError("no cutoff has lines in both its observation and its label window")
     return dates
+
+
+def calendar_sql(clean_sql: str, lookback_days: int = LOOKBACK_DAYS, horizon_days: int = HORIZON_DAYS) -> str:
+    """Reference SQL (DuckDB) for the snapshot dates over the lines of ``clean_sql``."""
+    return f"""
+WITH clean AS ({clean_sql}),
+bounds AS (
+  SELECT CAST(min(InvoiceDate) + INTERVAL {lookback_days} DAY AS DATE) AS first,
+         CAST(max(InvoiceDate) - INTERVAL {horizon_days} DAY AS DATE) AS last
+  FROM clean
+),
+cands AS (
+  SELECT DISTINCT d AS Cutoff_Date FROM (
+    SELECT last_day(CAST(m AS DATE)) AS d, first, last
+    FROM bounds, unnest(generate_series(CAST(date_trunc('month', first) AS TIMESTAMP),
+                                        CAST(date_trunc('month', last) AS TIMESTAMP), INTERVAL 1 MONTH)) AS g(m)
+  ) WHERE d BETWEEN first AND last
+  UNION SELECT last FROM bounds WHERE last IS NOT NULL
+)
+SELECT Cutoff_Date FROM cands c
+WHERE EXISTS (SELECT 1 FROM clean l WHERE l.InvoiceDate >= CAST(c.Cutoff_Date AS TIMESTAMP) - INTERVAL {lookback_days} DAY
+                                      AND l.InvoiceDate <= CAST(c.Cutoff_Date AS TIMESTAMP))
+  AND EXISTS (SELECT 1 FROM clean l WHERE l.InvoiceDate > CAST(c.Cutoff_Date AS TIMESTAMP)
+                                      AND l.InvoiceDate <= CAST(c.Cutoff_Date AS TIMESTAMP) + INTERVAL {horizon_days} DAY)
+"""

@@ -284,3 +284,96 @@ def clean_channels(shop_raw: DataFrame, web_typed: DataFrame) -> DataFrame:
         "Channel", F.lit("web")
     )
     return shop.unionByName(web).select("Channel", *CLEAN_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) stating the cleaning rules over a view named
+# invoice_lines; used to check the Spark operators on real tables.
+CLEAN_TRANSACTIONS_SQL = r"""
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, loaded_at,
+       Is_Return, TotalSpend, Line_Amount,
+       CASE WHEN Is_Return = 0 THEN Line_Amount ELSE CAST(0 AS DECIMAL(38,4)) END AS Gross_Spend,
+       CASE WHEN Is_Return = 1 THEN Line_Amount ELSE CAST(0 AS DECIMAL(38,4)) END AS Return_Amount,
+       CASE WHEN Is_Return = 0 THEN greatest(Quantity, 0) ELSE 0 END::BIGINT AS Gross_Quantity,
+       CASE WHEN Is_Return = 1 THEN abs(Quantity) ELSE 0 END::BIGINT AS Return_Quantity
+FROM (
+  SELECT *, CASE WHEN starts_with(InvoiceNo, 'C') THEN 1 ELSE 0 END::INTEGER AS Is_Return,
+         CAST(CAST(Quantity AS DECIMAL(20,0)) * UnitPrice AS DECIMAL(38,4)) AS TotalSpend,
+         CAST(CAST(abs(Quantity) AS DECIMAL(20,0)) * UnitPrice AS DECIMAL(38,4)) AS Line_Amount
+  FROM (
+    SELECT regexp_replace(InvoiceNo, '^\s+|\s+$', '', 'g') AS InvoiceNo,
+           regexp_replace(StockCode, '^\s+|\s+$', '', 'g') AS StockCode,
+           coalesce(Description, 'nan') AS Description,
+           Quantity::BIGINT AS Quantity, InvoiceDate::TIMESTAMP AS InvoiceDate,
+           CAST(UnitPrice AS DECIMAL(18,4)) AS UnitPrice, CustomerID::BIGINT AS CustomerID, Country,
+           loaded_at::TIMESTAMP AS loaded_at
+    FROM invoice_lines
+    WHERE CustomerID IS NOT NULL AND UnitPrice IS NOT NULL AND NOT isnan(UnitPrice) AND UnitPrice > 0
+  )
+)
+"""
+
+LINE_QUALITY_REPORT_SQL = r"""
+WITH r AS (
+  SELECT CASE WHEN CustomerID IS NULL THEN 'missing_customer'
+              WHEN UnitPrice IS NULL OR isnan(UnitPrice) OR UnitPrice <= 0 THEN 'price_not_positive'
+              ELSE 'kept' END AS Reason
+  FROM invoice_lines
+)
+SELECT k.Reason, count(r.Reason)::BIGINT AS Lines
+FROM (VALUES ('missing_customer'), ('price_not_positive'), ('kept')) k(Reason)
+LEFT JOIN r ON r.Reason = k.Reason
+GROUP BY k.Reason
+"""
+
+DUPLICATE_LINE_REPORT_SQL = r"""
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
+       count(*)::BIGINT AS Copies, count(DISTINCT loaded_at)::BIGINT AS Distinct_Loads
+FROM invoice_lines
+GROUP BY ALL
+HAVING count(*) >= 2
+"""
+
+RETURN_SPLIT_SUMMARY_SQL = rf"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT CustomerID, count(*)::BIGINT AS Lines,
+       count(DISTINCT CASE WHEN Is_Return = 0 THEN InvoiceNo END)::BIGINT AS Sale_Invoices,
+       count(DISTINCT CASE WHEN Is_Return = 1 THEN InvoiceNo END)::BIGINT AS Return_Invoices,
+       sum(TotalSpend) AS Net_Spend, sum(Gross_Spend) AS Gross_Spend, sum(Return_Amount) AS Return_Amount,
+       sum(Gross_Quantity)::BIGINT AS Gross_Quantity, sum(Return_Quantity)::BIGINT AS Return_Quantity,
+       CASE WHEN sum(Gross_Spend) + sum(Return_Amount) = 0 THEN NULL
+            ELSE sum(Return_Amount)::DOUBLE / (sum(Gross_Spend) + sum(Return_Amount))::DOUBLE END AS Return_Share
+FROM clean GROUP BY CustomerID
+"""
+
+_PARSED_TEXT_SQL = r"""
+SELECT *,
+  CASE WHEN regexp_full_match(q, '[+-]?[0-9]+') THEN TRY_CAST(q AS BIGINT) END AS qv,
+  CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+       THEN try_strptime(d, '%Y-%m-%d %H:%M:%S') END AS dv,
+  (p = '' OR lower(p) = 'nan') AS p_missing,
+  CASE WHEN regexp_full_match(p, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(p AS DOUBLE) END AS pv,
+  (c = '' OR lower(c) = 'nan') AS c_missing,
+  CASE WHEN regexp_full_match(c, '[+-]?[0-9]+(\.0*)?') THEN TRY_CAST(regexp_replace(c, '\.0*$', '') AS BIGINT) END AS cv
+FROM (
+  SELECT *, regexp_replace(Quantity, '^\s+|\s+$', '', 'g') AS q, regexp_replace(InvoiceDate, '^\s+|\s+$', '', 'g') AS d,
+         regexp_replace(UnitPrice, '^\s+|\s+$', '', 'g') AS p, regexp_replace(CustomerID, '^\s+|\s+$', '', 'g') AS c
+  FROM invoice_lines_text
+)
+"""
+
+INGEST_TEXT_EXPORT_SQL = rf"""
+SELECT InvoiceNo, StockCode, Description, qv AS Quantity, dv AS InvoiceDate,
+       CASE WHEN p_missing THEN NULL ELSE pv END AS UnitPrice,
+       CASE WHEN c_missing THEN NULL ELSE cv END AS CustomerID, Country
+FROM ({_PARSED_TEXT_SQL})
+WHERE qv IS NOT NULL AND dv IS NOT NULL AND (p_missing OR pv IS NOT NULL) AND (c_missing OR cv IS NOT NULL)
+"""
+
+CLEAN_ALL_CHANNELS_SQL = rf"""
+WITH invoice_lines_web AS (
+  SELECT *, CAST(NULL AS TIMESTAMP) AS loaded_at FROM ({INGEST_TEXT_EXPORT_SQL})
+)
+SELECT 'shop' AS Channel, * FROM ({CLEAN_TRANSACTIONS_SQL})
+UNION ALL
+SELECT 'web' AS Channel, * FROM ({CLEAN_TRANSACTIONS_SQL.replace("FROM invoice_lines", "FROM invoice_lines_web")})
+"""

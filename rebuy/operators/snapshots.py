@@ -305,3 +305,77 @@ def label_horizon_rates(
         F.col("h.Repeaters").cast("bigint").alias("Repeaters"),
         (F.col("h.Repeaters") / F.col("Customers")).cast("double").alias("Repeat_Rate"),
     )
+
+
+def snapshot_sql(clean_sql: str, cutoffs_sql: str, lookback_days: int = LOOKBACK_DAYS, horizon_days: int = HORIZON_DAYS) -> str:
+    """Reference SQL (DuckDB) for the snapshot panel plus First/Last purchase dates.
+
+    ``clean_sql`` yields clean lines, ``cutoffs_sql`` one ``Cutoff_Date`` per row.
+    """
+    return f"""
+WITH clean AS ({clean_sql}),
+cal AS (SELECT DISTINCT Cutoff_Date, CAST(Cutoff_Date AS TIMESTAMP) AS cts FROM ({cutoffs_sql})),
+obs AS (
+  SELECT c.Cutoff_Date, c.cts, l.* FROM cal c JOIN clean l
+    ON l.InvoiceDate >= c.cts - INTERVAL {lookback_days} DAY AND l.InvoiceDate <= c.cts
+),
+pur AS (SELECT *, date_sub('day', InvoiceDate, cts) AS age FROM obs WHERE Quantity > 0 AND Is_Return = 0),
+base AS (
+  SELECT CustomerID, Cutoff_Date, any_value(cts) AS cts, count(*) AS lines, count(DISTINCT InvoiceNo) AS inv,
+         sum(TotalSpend) AS net, sum(Gross_Spend) AS gross, sum(Gross_Quantity) AS gq
+  FROM obs GROUP BY ALL
+),
+ps AS (
+  SELECT CustomerID, Cutoff_Date, min(age) AS rec, max(age) AS life, count(DISTINCT InvoiceNo) AS freq,
+         count(DISTINCT StockCode) AS prods, min(InvoiceDate) AS first_p, max(InvoiceDate) AS last_p,
+         count(DISTINCT CASE WHEN age <= 60 THEN InvoiceNo END) AS f60,
+         count(DISTINCT CASE WHEN age <= 90 THEN InvoiceNo END) AS f90,
+         sum(CASE WHEN age <= 60 THEN TotalSpend END) AS s60,
+         sum(CASE WHEN age <= 90 THEN TotalSpend END) AS s90
+  FROM pur GROUP BY ALL
+),
+invt AS (SELECT CustomerID, Cutoff_Date, InvoiceNo, min(InvoiceDate) AS t FROM pur GROUP BY ALL),
+gaps AS (
+  SELECT CustomerID, Cutoff_Date,
+         date_sub('day', lag(t) OVER (PARTITION BY CustomerID, Cutoff_Date ORDER BY t, InvoiceNo), t) AS g
+  FROM invt
+),
+cad AS (SELECT CustomerID, Cutoff_Date, count(*) AS n, avg(g) AS m, stddev_samp(g) AS s FROM gaps GROUP BY ALL),
+lab AS (
+  SELECT DISTINCT c.Cutoff_Date, l.CustomerID FROM cal c JOIN clean l
+    ON l.InvoiceDate > c.cts AND l.InvoiceDate <= c.cts + INTERVAL {horizon_days} DAY
+  WHERE l.Quantity > 0 AND NOT contains(l.InvoiceNo, 'C')
+),
+f AS (
+  SELECT b.CustomerID, b.Cutoff_Date, b.cts,
+         coalesce(ps.rec, {lookback_days + 30})::BIGINT AS Recency,
+         coalesce(ps.freq, 0)::BIGINT AS Frequency,
+         b.net::DOUBLE AS Net_Monetary, b.gross::DOUBLE AS Gross_Monetary, b.gq::BIGINT AS Gross_Quantity,
+         coalesce(ps.prods, 0)::BIGINT AS Unique_Products,
+         b.lines::DOUBLE / b.inv AS Avg_Basket_Size,
+         b.gq::DOUBLE / greatest(b.inv, 1) AS Mean_Quantity_Per_Invoice,
+         b.gross::DOUBLE / greatest(b.inv, 1) AS Mean_Spend_Per_Invoice,
+         CASE WHEN cad.n >= 2 THEN cad.m ELSE {float(lookback_days)} END AS Purchase_Interval_Mean,
+         CASE WHEN cad.n >= 3 THEN cad.s ELSE 0.0 END AS Purchase_Interval_Std,
+         coalesce(ps.f60, 0)::BIGINT AS Freq_Last_60D, coalesce(ps.f90, 0)::BIGINT AS Freq_Last_90D,
+         coalesce(ps.s60, 0)::DOUBLE AS Spend_Last_60D, coalesce(ps.s90, 0)::DOUBLE AS Spend_Last_90D,
+         greatest(coalesce(ps.life, {lookback_days}), 0)::BIGINT AS Lifetime_Days,
+         CASE WHEN lab.CustomerID IS NULL THEN 0 ELSE 1 END::INTEGER AS Target,
+         coalesce(ps.first_p, b.cts - INTERVAL {lookback_days} DAY) AS First_Purchase_Date,
+         coalesce(ps.last_p, b.cts - INTERVAL {lookback_days} DAY) AS Last_Purchase_Date
+  FROM base b
+  LEFT JOIN ps USING (CustomerID, Cutoff_Date)
+  LEFT JOIN cad USING (CustomerID, Cutoff_Date)
+  LEFT JOIN lab USING (CustomerID, Cutoff_Date)
+)
+SELECT CustomerID, Cutoff_Date, month(Cutoff_Date)::INTEGER AS Cutoff_Month, Recency, Frequency,
+       Net_Monetary, Gross_Monetary, Gross_Quantity, Unique_Products, Avg_Basket_Size,
+       Mean_Quantity_Per_Invoice, Mean_Spend_Per_Invoice,
+       Unique_Products::DOUBLE / (Gross_Quantity::DOUBLE + 0.00001) AS Diversity_Score,
+       Purchase_Interval_Mean, Purchase_Interval_Std,
+       Recency::DOUBLE / (Purchase_Interval_Mean + 1.0) AS Recency_vs_Cadence,
+       Freq_Last_60D, Freq_Last_90D, Spend_Last_60D, Spend_Last_90D, Lifetime_Days,
+       Recency::DOUBLE / (Lifetime_Days + 1) AS Customer_Age_Ratio, Target,
+       First_Purchase_Date, Last_Purchase_Date
+FROM f
+"""
