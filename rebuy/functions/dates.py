@@ -23,3 +23,8 @@ def plus_days(ts: Column, days: int | Column) -> Column:
 def whole_days(start: Column, end: Column) -> Column:
     """Whole days elapsed from ``start`` to ``end``, rounded down when end >= start."""
     return F.timestamp_diff("DAY", start, end)
+
+
+def ntz_literal(ts) -> Column:
+    """A naive timestamp literal, independent of the Python process's time zone."""
+    return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -42,7 +42,10 @@ def feature_quantiles(
         )
     ).alias("c")
     return per_cutoff.select("Cutoff_Date", cells).select(
-        "Cutoff_Date", "c.Feature", F.col("c.Quantile").cast("double"), F.col("c.Value").cast("double")
+        "Cutoff_Date",
+        F.col("c.Feature").alias("Feature"),
+        F.col("c.Quantile").cast("double").alias("Quantile"),
+        F.col("c.Value").cast("double").alias("Value"),
     )
 
 

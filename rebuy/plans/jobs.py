@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from rebuy.operators.calendar import collect_cutoffs, cutoff_calendar
 from rebuy.operators.cleaning import clean_lines, parse_text_lines, quarantined_text_lines, typed_text_lines
 from rebuy.operators.snapshots import snapshot_facts
-from rebuy.plans.workspace import table_exists
+from rebuy.plans.workspace import publish, table_exists
 from rebuy.schema import HORIZON_DAYS, LOOKBACK_DAYS, PANEL_COLUMNS
 from rebuy.sources.invoices import read_invoice_lines, read_text_export
 
@@ -32,11 +32,24 @@ PANEL_DDL = (
 )
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, replace: bool = False) -> None:
+    """Write a Parquet table.
+
+    A new table is staged and moved into place, so concurrent runs never mix
+    files; ``replace`` overwrites an existing table in place instead.
+    """
+
+    def write(target: str) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(target)
+
+    if replace or not table_exists(df.sparkSession, path):
+        if replace:
+            write(path)
+        else:
+            publish(df.sparkSession, write, path)
 
 
 def clean_job(
@@ -47,7 +60,7 @@ def clean_job(
     Skips the work when the clean table exists, unless ``force``.
     """
     if force or not table_exists(spark, clean_path):
-        write_table(clean_lines(read_invoice_lines(spark, raw_path, fmt)), clean_path)
+        write_table(clean_lines(read_invoice_lines(spark, raw_path, fmt)), clean_path, replace=force)
     return spark.read.parquet(clean_path)
 
 
@@ -60,8 +73,8 @@ def text_ingest_job(
     one parse, so both sides see the same rows.
     """
     parsed = parse_text_lines(read_text_export(spark, text_path, fmt))
-    write_table(quarantined_text_lines(parsed), quarantine_path)
-    write_table(typed_text_lines(parsed), typed_path)
+    write_table(quarantined_text_lines(parsed), quarantine_path, replace=True)
+    write_table(typed_text_lines(parsed), typed_path, replace=True)
     return spark.read.parquet(typed_path)
 
 
@@ -88,11 +101,11 @@ def snapshot_job(
         clean = spark.read.parquet(clean_path)
         cutoffs = collect_cutoffs(cutoff_calendar(clean, lookback_days, horizon_days))
         facts = snapshot_facts(clean, cutoffs, lookback_days, horizon_days)
-        write_snapshots(facts, panel_path)
+        write_snapshots(facts, panel_path, replace=force)
     return read_snapshots(spark, panel_path)
 
 
-def write_snapshots(facts: DataFrame, path: str) -> None:
+def write_snapshots(facts: DataFrame, path: str, replace: bool = False) -> None:
     """Write snapshot rows partitioned by cutoff.
 
     Rows are range-partitioned on (Cutoff_Date, CustomerID), so each task
@@ -100,7 +113,7 @@ def write_snapshots(facts: DataFrame, path: str) -> None:
     small file into every date.
     """
     out = facts.select(*PANEL_COLUMNS, *SNAPSHOT_EXTRA).repartitionByRange("Cutoff_Date", "CustomerID")
-    write_table(out, path, ["Cutoff_Date"])
+    write_table(out, path, ["Cutoff_Date"], replace=replace)
 
 
 def read_snapshots(spark: SparkSession, path: str) -> DataFrame:

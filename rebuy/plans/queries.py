@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 
 from rebuy.operators import approx, cleaning, folds, metrics, rules, scores, segments, snapshots
 from rebuy.operators.calendar import collect_cutoffs, cutoff_calendar as calendar_of, cutoff_frame
-from rebuy.plans import jobs
+from rebuy.operators.models import feature_importance as model_importance
+from rebuy.plans import incremental, jobs, modelling
 from rebuy.plans.workspace import Workspace, table_exists
+from rebuy.schema import BOOSTED, FOREST, LOGISTIC, MODEL_FEATURES, MODELS
+from rebuy.streaming import activity
 from rebuy.sources.invoices import read_invoice_lines, read_model_scores, read_text_export, table_path
 
 
@@ -67,6 +70,37 @@ class Inputs:
             jobs.write_table(scores.scored_snapshots(raw_scores, snaps), path)
         return self.spark.read.parquet(path)
 
+    def backtest(self, models: list[str] = MODELS, purge_days: int = 0) -> tuple[DataFrame, DataFrame]:
+        """Walk-forward predictions and fold info; finished folds are reused."""
+        out = self.ws.path("purged_backtest" if purge_days else "backtest")
+        return modelling.backtest(self.spark, self.panel(), out, models, purge_days)
+
+    def model_folds(self, purge_days: int = 0) -> DataFrame:
+        """Fold table of the three-model backtest, stored once."""
+        name = "purged_model_fold_metrics" if purge_days else "model_fold_metrics"
+        path = self.ws.path("reports", name)
+        if not table_exists(self.spark, path):
+            preds, info = self.backtest(purge_days=purge_days)
+            pred_name = "purged_predictions" if purge_days else "predictions"
+            jobs.write_table(preds, self.ws.path("reports", pred_name))
+            table = modelling.backtest_fold_metrics(preds, info)
+            jobs.write_table(table.coalesce(1), path)
+            board = modelling.leaderboard_of(self.spark.read.parquet(path))
+            jobs.write_table(board.coalesce(1), self.ws.path("reports", name.replace("fold_metrics", "leaderboard")))
+        return self.spark.read.parquet(path)
+
+    def model_predictions(self) -> DataFrame:
+        self.model_folds()
+        return self.spark.read.parquet(self.ws.path("reports", "predictions"))
+
+    def model_dir(self) -> str:
+        """The refitted best model, saved with its scaler and threshold."""
+        path = self.ws.path("model")
+        if not table_exists(self.spark, path + "/meta"):
+            best = modelling.best_of(modelling.leaderboard_of(self.model_folds()))
+            modelling.refit_and_save(self.spark, self.panel(), best, path)
+        return path
+
     def score_folds(self) -> DataFrame:
         path = self.ws.path("score_fold_metrics")
         if not table_exists(self.spark, path):
@@ -317,3 +351,199 @@ def rule_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
     backtest = rules.rule_backtest(rules.rule_predictions(inputs.panel()))
     return scores.rule_model_comparison(backtest, inputs.score_folds())
 
+
+
+# ---------------------------------------------------------------- model backtests
+
+
+def _backtest_rows(spark: SparkSession, folder: str, model: str) -> DataFrame:
+    preds, _ = Inputs(spark, folder).backtest([model])
+    return preds
+
+
+def logistic_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward predictions of the class-balanced logistic model."""
+    return _backtest_rows(spark, folder, LOGISTIC)
+
+
+def forest_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward predictions of the random forest."""
+    return _backtest_rows(spark, folder, FOREST)
+
+
+def boosted_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward predictions of gradient-boosted trees."""
+    return _backtest_rows(spark, folder, BOOSTED)
+
+
+def walkforward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Three-model walk-forward backtest: fold metrics, leaderboard, saved best model."""
+    inputs = Inputs(spark, folder)
+    table = inputs.model_folds()
+    inputs.model_dir()
+    return table
+
+
+def purged_walkforward_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest on folds whose training labels end before the test date."""
+    return Inputs(spark, folder).model_folds(purge_days=90)
+
+
+def final_model_refit(spark: SparkSession, folder: str) -> DataFrame:
+    """The best backtested model refitted on the whole panel and saved."""
+    inputs = Inputs(spark, folder)
+    return spark.read.parquet(inputs.model_dir() + "/meta").select(
+        "Model", "Train_Rows", "Train_Cutoffs", "Selected_Threshold"
+    )
+
+
+def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Model inputs ranked by importance in the saved model; writes the report."""
+    inputs = Inputs(spark, folder)
+    model, _ = modelling.load_saved(spark, inputs.model_dir())
+    values = model_importance(model)
+    order = sorted(range(len(values)), key=lambda i: (-values[i][1], i))
+    rank = {values[i][0]: r + 1 for r, i in enumerate(order)}
+    rows = [(f, v, rank[f]) for f, v in values]
+    table = spark.createDataFrame(rows, "Feature string, Importance double, Rank int")
+    jobs.write_table(table.coalesce(1), inputs.ws.path("reports", "feature_importance"))
+    return table
+
+
+def score_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's customers scored by the saved model at its saved threshold."""
+    inputs = Inputs(spark, folder)
+    clean = inputs.clean()
+    today = clean.agg(F.to_date(F.max("InvoiceDate")).alias("d")).collect()[0]["d"]
+    snapshot = jobs.snapshots_at(clean, [today])
+    scored = modelling.score_with_saved(spark, inputs.model_dir(), snapshot)
+    path = inputs.ws.path("reports", f"scored_snapshot_{today.isoformat()}")
+    jobs.write_table(scored, path)
+    return spark.read.parquet(path)
+
+
+def model_segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The best backtested model's predictions measured per lifecycle segment."""
+    inputs = Inputs(spark, folder)
+    best = scores.best_model(modelling.leaderboard_of(inputs.model_folds()))
+    panel = inputs.panel().select("CustomerID", "Cutoff_Date", "Target", "Frequency", "Recency")
+    rows = inputs.model_predictions().join(panel, ["CustomerID", "Cutoff_Date", "Target"], "left")
+    report = scores.segment_metrics(rows, best)
+    path = inputs.ws.path("reports", "segment_metrics")
+    jobs.write_table(report.coalesce(1), path)
+    return spark.read.parquet(path).orderBy(F.col("Customers").desc(), "Segment")
+
+
+def model_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the three panel dates before the latest, test all models on the latest."""
+    inputs = Inputs(spark, folder)
+    panel = inputs.panel()
+    dates = inputs.cutoffs()
+    if len(dates) < 2:
+        raise ValueError("a holdout needs at least two panel dates")
+    test_date, train_dates = dates[-1], dates[-4:-1]
+    path = inputs.ws.path("holdout_scores")
+    if not table_exists(spark, path):
+        rows = panel.select("CustomerID", "Cutoff_Date", "Target", *MODEL_FEATURES)
+        train = rows.where(F.col("Cutoff_Date").isin(train_dates))
+        test = rows.where(F.col("Cutoff_Date") == F.lit(test_date))
+        parts = []
+        for name in MODELS:
+            model, _ = modelling.fit_model(name, train)
+            for part in (train, test):
+                parts.append(
+                    modelling.score(model, part).select(
+                        "CustomerID", "Cutoff_Date", F.lit(name).alias("Model"), "Purchase_Probability", "Target"
+                    )
+                )
+        union = parts[0]
+        for p in parts[1:]:
+            union = union.unionByName(p)
+        jobs.write_table(union, path)
+    return scores.holdout_comparison(spark.read.parquet(path))
+
+
+def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual outcome and each backtested model's probability at the latest test date."""
+    return scores.scorecard(scores.latest_date_rows(Inputs(spark, folder).model_predictions()))
+
+
+def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """Coefficients of the logistic model of the latest fold on standardised inputs."""
+    pairs = modelling.logistic_fold_coefficients(Inputs(spark, folder).panel())
+    return spark.createDataFrame(pairs, "Feature string, Coefficient double")
+
+
+def experiment_run(spark: SparkSession, folder: str) -> DataFrame:
+    """End-to-end run: clean, snapshots, backtest and refit, then rule, importance
+    and segment reports; returns the model leaderboard."""
+    inputs = Inputs(spark, folder)
+    inputs.clean()
+    inputs.snapshots()
+    walkforward_backtest(spark, folder)
+    rule_backtest(spark, folder)
+    feature_importance(spark, folder)
+    model_segment_metrics(spark, folder)
+    return spark.read.parquet(inputs.ws.path("reports", "model_leaderboard")).orderBy(
+        F.col("Mean_Macro_F1").desc(), "Model"
+    )
+
+
+def reporting_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Report stage from stored results: rule baselines, importance and segment
+    reports. Returns one row per written report with its row count."""
+    inputs = Inputs(spark, folder)
+    written = {
+        "rule_backtest": rule_backtest(spark, folder),
+        "rule_leaderboard": spark.read.parquet(inputs.ws.path("reports", "rule_leaderboard")),
+        "feature_importance": feature_importance(spark, folder),
+        "segment_metrics": model_segment_metrics(spark, folder),
+    }
+    rows = [(name, inputs.ws.path("reports", name), df.count()) for name, df in written.items()]
+    return spark.createDataFrame(rows, "Report string, Path string, Rows bigint")
+
+
+# ---------------------------------------------------------------- incremental and streaming
+
+
+def incremental_clean_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append lines loaded after the stored high-water mark to the clean table.
+
+    Runs against a new clean-table folder, so this call is a first run and
+    appends every line loaded so far; later runs on the same folder append
+    only newer loads.
+    """
+    state = Workspace.for_input(spark, folder, fresh=True)
+    return incremental.append_new_lines(spark, Inputs(spark, folder).raw(), state.path("clean_increments"))
+
+
+def affected_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot dates touched by the last seven days of loads."""
+    inputs = Inputs(spark, folder)
+    after, until = incremental.default_bounds(inputs.raw())
+    return incremental.affected_cutoffs(inputs.clean(), after, until)
+
+
+def incremental_panel_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Panel as of the last seven days of loads, refreshed to all loaded lines."""
+    inputs = Inputs(spark, folder)
+    clean = inputs.clean()
+    after, until = incremental.default_bounds(inputs.raw())
+    panel_dir = inputs.ws.path("panel_versions")
+    incremental.start_panel(spark, clean, panel_dir, after)
+    return jobs.panel_of(incremental.refresh_panel(spark, clean, panel_dir, after, until))
+
+
+def streaming_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop lines cleaned by a stream with a checkpoint; returns the clean table."""
+    state = Inputs(spark, folder).ws.path("stream_clean")
+    q = activity.start_clean_ingest(spark, table_path(folder, "invoice_lines"), state + "/table", state + "/checkpoint")
+    activity.run_until_caught_up([q])
+    return spark.read.parquet(state + "/table")
+
+
+def streaming_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-customer totals kept by streaming state; returns the running table."""
+    state = Inputs(spark, folder).ws.path("stream_activity")
+    activity.run_until_caught_up(activity.start_customer_activity(spark, table_path(folder, "invoice_lines"), state))
+    return activity.customer_activity(spark, state)

@@ -458,7 +458,30 @@ SELECT Method, Kind, count(DISTINCT Cutoff_Date)::BIGINT AS Folds, avg(Macro_F1)
 FROM m GROUP BY Method, Kind
 """
 
+AFFECTED_CUTOFFS_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL}),
+b AS (SELECT max(loaded_at) AS B, max(loaded_at) - INTERVAL 7 DAY AS A FROM invoice_lines),
+cal AS ({calendar_sql("SELECT * FROM clean WHERE loaded_at <= (SELECT B FROM b)")})
+SELECT c.Cutoff_Date, count(*)::BIGINT AS New_Lines, count(DISTINCT l.CustomerID)::BIGINT AS New_Customers
+FROM cal c JOIN clean l
+  ON l.InvoiceDate >= CAST(c.Cutoff_Date AS TIMESTAMP) - INTERVAL 120 DAY
+ AND l.InvoiceDate <= CAST(c.Cutoff_Date AS TIMESTAMP) + INTERVAL 90 DAY
+WHERE l.loaded_at > (SELECT A FROM b) AND l.loaded_at <= (SELECT B FROM b)
+GROUP BY c.Cutoff_Date
+"""
+
+STREAMING_CUSTOMER_ACTIVITY_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT CustomerID, count(*)::BIGINT AS Lines,
+       count(DISTINCT CASE WHEN Quantity > 0 AND Is_Return = 0 THEN InvoiceNo END)::BIGINT AS Purchase_Invoices,
+       sum(TotalSpend) AS Net_Spend,
+       max(CASE WHEN Quantity > 0 AND Is_Return = 0 THEN InvoiceDate END) AS Last_Purchase
+FROM clean GROUP BY CustomerID
+"""
+
 __all__ = [
+    "AFFECTED_CUTOFFS_SQL",
+    "STREAMING_CUSTOMER_ACTIVITY_SQL",
     "BASKET_FEATURES_SQL",
     "BEST_MODEL_SQL",
     "BEST_THRESHOLD_SQL",

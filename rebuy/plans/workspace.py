@@ -2,22 +2,58 @@
 
 Tables live in the shared folder the cluster names in ``spark.checkpoint.dir``
 so that every executor can read them and a lost executor never takes a table
-with it. Each process works under its own run folder, so reuse never picks
-up a table from an earlier, possibly different, run.
+with it. The run folder is named by a fingerprint of the input files (names,
+sizes, modification times) and of this package's code, so a stage table is
+reused only when both its inputs and the code that built it are unchanged.
 """
 
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 import uuid
+from functools import lru_cache
 
 from pyspark.sql import SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from rebuy.session import checkpoint_root
 
-_RUN_TOKEN = uuid.uuid4().hex[:12]
+
+@lru_cache(maxsize=1)
+def code_version() -> str:
+    """Digest of the package's source files."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    digest = hashlib.sha1()
+    for base, _, files in sorted(os.walk(root)):
+        for name in sorted(files):
+            if name.endswith(".py"):
+                with open(os.path.join(base, name), "rb") as fh:
+                    digest.update(name.encode())
+                    digest.update(fh.read())
+    return digest.hexdigest()[:12]
+
+
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(conf), p, jvm
+
+
+def input_fingerprint(spark: SparkSession, folder: str) -> str:
+    """Digest of every file under ``folder``: relative name, size, modification time."""
+    fs, root, _ = _hadoop_fs(spark, folder)
+    digest = hashlib.sha1(folder.encode())
+    files = fs.listFiles(root, True)
+    entries = []
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for e in sorted(entries):
+        digest.update(e.encode())
+    return digest.hexdigest()[:12]
 
 
 def _slug(text: str) -> str:
@@ -35,8 +71,8 @@ class Workspace:
 
     @classmethod
     def for_input(cls, spark: SparkSession, input_dir: str, fresh: bool = False) -> "Workspace":
-        """The run folder for ``input_dir``; ``fresh`` takes a new one."""
-        token = uuid.uuid4().hex[:12] if fresh else _RUN_TOKEN
+        """The run folder for ``input_dir``; ``fresh`` takes a new, empty one."""
+        token = uuid.uuid4().hex[:12] if fresh else f"{code_version()}-{input_fingerprint(spark, input_dir)}"
         return cls(spark, f"{checkpoint_root(spark)}/rebuy/{token}/{_slug(input_dir)}")
 
     def path(self, *parts: str) -> str:
@@ -49,13 +85,32 @@ class Workspace:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed table (with its success marker) is at ``path``."""
     try:
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-        return bool(marker.getFileSystem(conf).exists(marker))
+        fs, p, jvm = _hadoop_fs(spark, path + "/_SUCCESS")
+        return bool(fs.exists(p))
     except Exception:
         try:
             spark.read.parquet(path).schema
             return True
         except AnalysisException:
             return False
+
+
+def publish(spark: SparkSession, write, path: str) -> bool:
+    """Write a new table next to ``path`` and move it into place.
+
+    ``write`` is called with a private folder that this call creates. The
+    move happens only if no table is at ``path`` yet, so two runs building
+    the same table never interleave files; the loser removes its own
+    private folder. Returns True when this call's table was published.
+    """
+    staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
+    write(staging)
+    fs, target, jvm = _hadoop_fs(spark, path)
+    _, source, _ = _hadoop_fs(spark, staging)
+    parent = target.getParent()
+    if not fs.exists(parent):
+        fs.mkdirs(parent)
+    if not fs.exists(target) and fs.rename(source, target):
+        return True
+    fs.delete(source, True)
+    return False
