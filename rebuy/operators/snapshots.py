@@ -6,11 +6,12 @@ window gets one row of features from that window and a label from the next
 ``Is_Return = 0``; the age of a line is the whole days from its time to ``c``.
 
 The plan is one scan of the clean lines, one broadcast join with the day grid
-and two aggregation levels: per (customer, cutoff, invoice), then per
-(customer, cutoff). Both levels combine map-side, so an account holding a
-large share of all lines is reduced before any shuffle. Distinct product
-counts and purchase gaps are separate aggregates on the same keys, joined
-back without another exchange.
+and a chain of aggregations: per (customer, cutoff, invoice), per distinct
+purchase time, then per (customer, cutoff). The first levels combine
+map-side, so an account holding a large share of all lines is reduced before
+any shuffle; the ordered window for purchase gaps runs on the per-time rows
+and shares its partitioning with the last level. Distinct product counts are
+a second, purchase-only scan joined on the same keys.
 """
 
 from __future__ import annotations
@@ -89,27 +90,6 @@ def invoice_facts(windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING
     return windowed.groupBy(*KEYS, "InvoiceNo").agg(*aggs)
 
 
-def purchase_gap_stats(invoices: DataFrame) -> DataFrame:
-    """Sum, sum of squares and count of day gaps between consecutive purchase invoices.
-
-    Invoices sharing one time are collapsed first (their gaps are 0), so the
-    ordered window sees at most one row per distinct invoice time of a
-    customer and cutoff.
-    """
-    times = (
-        invoices.where("is_purchase")
-        .groupBy(*KEYS, "purchase_time")
-        .agg(F.count(F.lit(1)).alias("at_time"))
-    )
-    order = Window.partitionBy(*KEYS).orderBy("purchase_time")
-    gaps = times.withColumn("gap", whole_days(F.lag("purchase_time").over(order), F.col("purchase_time")))
-    return gaps.groupBy(*KEYS).agg(
-        F.sum("at_time").alias("purchase_invoices"),
-        F.sum("gap").alias("gap_sum"),
-        F.sum(F.col("gap") * F.col("gap")).alias("gap_sq_sum"),
-    )
-
-
 def purchase_gaps(invoices: DataFrame) -> DataFrame:
     """Each purchase invoice of a window with the days since the previous one.
 
@@ -156,23 +136,54 @@ def snapshot_facts(
     windowed = windowed_lines(clean, cutoffs, lookback_days, horizon_days)
     invoices = invoice_facts(windowed, trailing_days)
 
+    # Second level: invoices sharing a purchase time (non-purchase invoices
+    # share the null time). Its rows per customer and cutoff are bounded by the
+    # distinct purchase times, so the ordered window below stays small.
+    sums = [
+        F.sum("obs_lines").alias("lines"),
+        F.count_if(F.col("obs_lines") > 0).alias("invoices"),
+        F.count_if("is_purchase").alias("purchases"),
+        F.sum("net").alias("net"),
+        F.sum("gross").alias("gross"),
+        F.sum("gross_qty").alias("gross_qty"),
+        F.min("min_age").alias("min_age"),
+        F.max("max_age").alias("max_age"),
+        F.max("last_purchase_time").alias("last_purchase"),
+        F.min("first_label_time").alias("first_label"),
+    ]
+    for n in trailing_days:
+        sums.append(F.count_if(f"recent_{n}").alias(f"recent_{n}"))
+        sums.append(F.sum(f"recent_spend_{n}").alias(f"spend_{n}"))
+    by_time = invoices.groupBy(*KEYS, "purchase_time").agg(*sums)
+    order = Window.partitionBy(*KEYS).orderBy("purchase_time")
+    by_time = by_time.withColumn(
+        "gap",
+        F.when(
+            F.col("purchase_time").isNotNull(),
+            whole_days(F.lag("purchase_time").over(order), F.col("purchase_time")),
+        ),
+    )
+
     aggs = [
-        F.sum("obs_lines").alias("Lines"),
-        F.count_if(F.col("obs_lines") > 0).alias("Invoices"),
-        F.count_if("is_purchase").alias("Frequency"),
+        F.sum("lines").alias("Lines"),
+        F.sum("invoices").alias("Invoices"),
+        F.sum("purchases").alias("Frequency"),
         F.sum("net").alias("net"),
         F.sum("gross").alias("gross"),
         F.sum("gross_qty").alias("gross_qty"),
         F.min("min_age").alias("min_age"),
         F.max("max_age").alias("max_age"),
         F.min("purchase_time").alias("first_purchase"),
-        F.max("last_purchase_time").alias("last_purchase"),
-        F.min("first_label_time").alias("First_Label_Time"),
+        F.max("last_purchase").alias("last_purchase"),
+        F.min("first_label").alias("First_Label_Time"),
+        F.sum("purchases").alias("purchase_invoices"),
+        F.sum("gap").alias("gap_sum"),
+        F.sum(F.col("gap") * F.col("gap")).alias("gap_sq_sum"),
     ]
     for n in trailing_days:
-        aggs.append(F.count_if(f"recent_{n}").alias(f"Freq_Last_{n}D"))
-        aggs.append(F.sum(f"recent_spend_{n}").alias(f"spend_{n}"))
-    customers = invoices.groupBy(*KEYS).agg(*aggs).where(F.col("Lines") > 0)
+        aggs.append(F.sum(f"recent_{n}").alias(f"Freq_Last_{n}D"))
+        aggs.append(F.sum(f"spend_{n}").alias(f"spend_{n}"))
+    customers = by_time.groupBy(*KEYS).agg(*aggs).where(F.col("Lines") > 0)
 
     products = (
         windowed.where("purchase")
@@ -181,9 +192,8 @@ def snapshot_facts(
         .groupBy(*KEYS)
         .agg(F.count(F.lit(1)).alias("Unique_Products"))
     )
-    gaps = purchase_gap_stats(invoices)
 
-    facts = customers.join(products, KEYS, "left").join(gaps, KEYS, "left")
+    facts = customers.join(products, KEYS, "left")
 
     c_ts = midnight(F.col("Cutoff_Date"))
     window_start = plus_days(c_ts, -lookback_days)

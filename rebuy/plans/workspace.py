@@ -21,6 +21,9 @@ from pyspark.sql.utils import AnalysisException
 from rebuy.session import checkpoint_root
 
 
+WORKSPACE_ROOT_KEY = "rebuy.workspace.root"
+
+
 @lru_cache(maxsize=1)
 def code_version() -> str:
     """Digest of the package's source files."""
@@ -71,9 +74,14 @@ class Workspace:
 
     @classmethod
     def for_input(cls, spark: SparkSession, input_dir: str, fresh: bool = False) -> "Workspace":
-        """The run folder for ``input_dir``; ``fresh`` takes a new, empty one."""
+        """The run folder for ``input_dir``; ``fresh`` takes a new, empty one.
+
+        The session setting ``rebuy.workspace.root`` moves all run folders
+        under another shared folder (for example one per scheduled run).
+        """
+        base = spark.conf.get(WORKSPACE_ROOT_KEY, None) or f"{checkpoint_root(spark)}/rebuy"
         token = uuid.uuid4().hex[:12] if fresh else f"{code_version()}-{input_fingerprint(spark, input_dir)}"
-        return cls(spark, f"{checkpoint_root(spark)}/rebuy/{token}/{_slug(input_dir)}")
+        return cls(spark, f"{base.rstrip('/')}/{token}/{_slug(input_dir)}")
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
