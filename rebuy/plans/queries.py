@@ -20,6 +20,7 @@ from rebuy.operators.models import feature_importance as model_importance
 from rebuy.plans import incremental, jobs, modelling
 from rebuy.plans.workspace import Workspace, table_exists
 from rebuy.schema import BOOSTED, FOREST, LOGISTIC, MODEL_FEATURES, MODELS
+from rebuy.sources.reports import write_csv_report
 from rebuy.streaming import activity
 from rebuy.sources.invoices import read_invoice_lines, read_model_scores, read_text_export, table_path
 
@@ -86,7 +87,10 @@ class Inputs:
             table = modelling.backtest_fold_metrics(preds, info)
             jobs.write_table(table.coalesce(1), path)
             board = modelling.leaderboard_of(self.spark.read.parquet(path))
-            jobs.write_table(board.coalesce(1), self.ws.path("reports", name.replace("fold_metrics", "leaderboard")))
+            board_name = name.replace("fold_metrics", "leaderboard")
+            jobs.write_table(board.coalesce(1), self.ws.path("reports", board_name))
+            write_csv_report(self.spark.read.parquet(path).orderBy("Test_Cutoff", "Model"), self.ws.path("csv", name))
+            write_csv_report(board, self.ws.path("csv", board_name))
         return self.spark.read.parquet(path)
 
     def model_predictions(self) -> DataFrame:
@@ -252,7 +256,10 @@ def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
     path = inputs.ws.path("reports", "rule_backtest")
     jobs.write_table(result, path)
     stored = spark.read.parquet(path)
-    jobs.write_table(rules.rule_leaderboard(stored).coalesce(1), inputs.ws.path("reports", "rule_leaderboard"))
+    board = rules.rule_leaderboard(stored)
+    jobs.write_table(board.coalesce(1), inputs.ws.path("reports", "rule_leaderboard"))
+    write_csv_report(stored.orderBy("Cutoff_Date", "Baseline"), inputs.ws.path("csv", "rule_backtest"))
+    write_csv_report(board, inputs.ws.path("csv", "rule_leaderboard"))
     return stored
 
 
@@ -407,6 +414,8 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     rows = [(f, v, rank[f]) for f, v in values]
     table = spark.createDataFrame(rows, "Feature string, Importance double, Rank int")
     jobs.write_table(table.coalesce(1), inputs.ws.path("reports", "feature_importance"))
+    write_csv_report(table.orderBy("Rank"), inputs.ws.path("csv", "feature_importance"))
+    write_csv_report(table.where(F.col("Rank") <= 12).orderBy("Rank"), inputs.ws.path("csv", "feature_importance_top12"))
     return table
 
 
@@ -431,7 +440,9 @@ def model_segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     report = scores.segment_metrics(rows, best)
     path = inputs.ws.path("reports", "segment_metrics")
     jobs.write_table(report.coalesce(1), path)
-    return spark.read.parquet(path).orderBy(F.col("Customers").desc(), "Segment")
+    ordered = spark.read.parquet(path).orderBy(F.col("Customers").desc(), "Segment")
+    write_csv_report(ordered, inputs.ws.path("csv", "segment_metrics"))
+    return ordered
 
 
 def model_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
