@@ -177,8 +177,9 @@ def snapshot_facts(
         F.max("last_purchase").alias("last_purchase"),
         F.min("first_label").alias("First_Label_Time"),
         F.sum("purchases").alias("purchase_invoices"),
-        F.sum("gap").alias("gap_sum"),
-        F.sum(F.col("gap") * F.col("gap")).alias("gap_sq_sum"),
+        # Invoices sharing a time add zero gaps, so an empty sum is 0, not null.
+        F.coalesce(F.sum("gap"), F.lit(0)).alias("gap_sum"),
+        F.coalesce(F.sum(F.col("gap") * F.col("gap")), F.lit(0)).alias("gap_sq_sum"),
     ]
     for n in trailing_days:
         aggs.append(F.sum(f"recent_{n}").alias(f"Freq_Last_{n}D"))

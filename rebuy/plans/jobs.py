@@ -65,16 +65,22 @@ def clean_job(
 
 
 def text_ingest_job(
-    spark: SparkSession, text_path: str, typed_path: str, quarantine_path: str, fmt: str = "parquet"
+    spark: SparkSession,
+    text_path: str,
+    typed_path: str,
+    quarantine_path: str,
+    fmt: str = "parquet",
+    force: bool = False,
 ) -> DataFrame:
     """Type the web-shop export; bad rows go to a quarantine table with their text.
 
-    The parsed rows are written once to the quarantine and typed tables from
-    one parse, so both sides see the same rows.
+    Both tables come from one parse of the export, so every source row lands
+    in exactly one of them. Existing tables are reused unless ``force``.
     """
-    parsed = parse_text_lines(read_text_export(spark, text_path, fmt))
-    write_table(quarantined_text_lines(parsed), quarantine_path, replace=True)
-    write_table(typed_text_lines(parsed), typed_path, replace=True)
+    if force or not (table_exists(spark, typed_path) and table_exists(spark, quarantine_path)):
+        parsed = parse_text_lines(read_text_export(spark, text_path, fmt))
+        write_table(quarantined_text_lines(parsed), quarantine_path, replace=force)
+        write_table(typed_text_lines(parsed), typed_path, replace=force)
     return spark.read.parquet(typed_path)
 
 

@@ -18,7 +18,7 @@ T0 = dt.datetime(2022, 1, 3, 9, 0)
 
 
 def _landed_rows(n_customers=6, days=400):
-    """Invoice lines over a year with repeats, returns, a guest and odd prices."""
+    """Invoice lines made up for the test: a year of sales with repeats, returns, a guest and odd prices."""
     rows = []
     for d in range(0, days, 3):
         for c in range(n_customers):

@@ -46,3 +46,20 @@ def test_edge_panel_matches_hand_computed_values(spark):
         for col, value in expected.items():
             assert rows[cust][col] == pytest.approx(value, abs=1e-6), (cust, col)
         assert rows[cust]["Cutoff_Date"] == dt.date(2011, 3, 31)
+
+
+def test_invoices_at_one_time_give_zero_gaps(spark):
+    rows = [
+        ("1", "A", 1, "2011-03-01 10:00", 5.0, 7),
+        ("2", "B", 1, "2011-03-01 10:00", 5.0, 7),
+        ("3", "A", 1, "2011-03-11 09:00", 5.0, 8),
+        ("4", "A", 1, "2011-03-11 09:00", 5.0, 8),
+        ("5", "A", 1, "2011-03-21 12:00", 5.0, 8),
+        ("9", "A", 1, "2011-04-20 10:00", 5.0, 7),
+    ]
+    clean = clean_lines(raw_lines(spark, rows))
+    got = {r.CustomerID: r for r in build_panel(clean, [dt.date(2011, 3, 31)]).collect()}
+    assert got[7].Purchase_Interval_Mean == 0.0 and got[7].Purchase_Interval_Std == 0.0
+    # Gaps 0 and 10 (10 days 3 hours): mean 5, sample deviation 7.0710678.
+    assert got[8].Purchase_Interval_Mean == pytest.approx(5.0)
+    assert got[8].Purchase_Interval_Std == pytest.approx(7.0710678, abs=1e-6)
