@@ -46,6 +46,17 @@ def _model_rows(panel: DataFrame) -> DataFrame:
     return panel.select(*KEYS, "Target", *MODEL_FEATURES)
 
 
+# Rows of 16 numeric columns per training partition; iterative fits run one
+# job per round or level, so tiny folds should not be split into many tasks.
+ROWS_PER_FIT_PARTITION = 500_000
+
+
+def fit_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Merge partitions (without a shuffle) down to what the row count needs."""
+    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
+    return rows.coalesce(wanted) if rows.rdd.getNumPartitions() > wanted else rows
+
+
 def train_threshold(scored: DataFrame) -> tuple[float, float]:
     """Best grid threshold on a model's own training scores (one small row)."""
     r = best_threshold(scored.withColumn("_all", F.lit(1)), ["_all"]).collect()[0]
@@ -69,6 +80,8 @@ def run_fold(
     rows = _model_rows(panel)
     train = rows.where(F.col("Cutoff_Date").isin(train_dates))
     test = rows.where(F.col("Cutoff_Date") == F.lit(test_date))
+    n_train = train.count()
+    train = fit_partitions(train, n_train)
     model, _ = fit_model(name, train, settings)
     threshold, train_f1 = train_threshold(score(model, train))
     preds = score(model, test).select(
@@ -84,7 +97,7 @@ def run_fold(
         "Model": name,
         "Test_Cutoff": test_date,
         "Train_Cutoffs": len(train_dates),
-        "Train_Customers": train.count(),
+        "Train_Customers": n_train,
         "Train_Selected_Threshold": threshold,
         "Train_Macro_F1_At_Threshold": train_f1,
     }
@@ -150,6 +163,7 @@ def refit_and_save(
 ) -> DataFrame:
     """Refit a model on every panel row and save pipeline, scaler and threshold together."""
     rows = _model_rows(panel)
+    rows = fit_partitions(rows, rows.count())
     model, stats = fit_model(name, rows, settings)
     threshold, _ = train_threshold(score(model, rows))
     model.write().overwrite().save(f"{model_dir}/pipeline")

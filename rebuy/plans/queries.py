@@ -10,6 +10,7 @@ queries on the same folder, as the project's stages reuse stored results.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -457,16 +458,20 @@ def model_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
     if not table_exists(spark, path):
         rows = panel.select("CustomerID", "Cutoff_Date", "Target", *MODEL_FEATURES)
         train = rows.where(F.col("Cutoff_Date").isin(train_dates))
+        train = modelling.fit_partitions(train, train.count())
         test = rows.where(F.col("Cutoff_Date") == F.lit(test_date))
-        parts = []
-        for name in MODELS:
+
+        def scored(name: str) -> list[DataFrame]:
             model, _ = modelling.fit_model(name, train)
-            for part in (train, test):
-                parts.append(
-                    modelling.score(model, part).select(
-                        "CustomerID", "Cutoff_Date", F.lit(name).alias("Model"), "Purchase_Probability", "Target"
-                    )
+            return [
+                modelling.score(model, part).select(
+                    "CustomerID", "Cutoff_Date", F.lit(name).alias("Model"), "Purchase_Probability", "Target"
                 )
+                for part in (train, test)
+            ]
+
+        with ThreadPoolExecutor(max_workers=len(MODELS)) as pool:
+            parts = [p for group in pool.map(scored, MODELS) for p in group]
         union = parts[0]
         for p in parts[1:]:
             union = union.unionByName(p)

@@ -63,3 +63,20 @@ def test_invoices_at_one_time_give_zero_gaps(spark):
     # Gaps 0 and 10 (10 days 3 hours): mean 5, sample deviation 7.0710678.
     assert got[8].Purchase_Interval_Mean == pytest.approx(5.0)
     assert got[8].Purchase_Interval_Std == pytest.approx(7.0710678, abs=1e-6)
+
+
+def test_lines_without_derived_columns_give_the_same_panel(spark):
+    clean = clean_lines(raw_lines(spark, EDGE_ROWS))
+    bare = clean.drop("Is_Return", "Gross_Spend", "Return_Amount", "Gross_Quantity", "Return_Quantity", "Line_Amount")
+    cutoff = [dt.date(2011, 3, 31)]
+    want = sorted(tuple(r) for r in build_panel(clean, cutoff).collect())
+    assert sorted(tuple(r) for r in build_panel(bare, cutoff).collect()) == want
+
+
+def test_calendar_fails_without_a_supported_cutoff(spark):
+    from rebuy.operators.calendar import NoCutoffError
+
+    rows = [("1", "A", 1, "2011-03-01 10:00", 5.0, 1), ("2", "A", 1, "2011-03-20 10:00", 5.0, 1)]
+    clean = clean_lines(raw_lines(spark, rows))
+    with pytest.raises(NoCutoffError):
+        collect_cutoffs(cutoff_calendar(clean))
