@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,3 +44,35 @@ def snapshot_profile(panel: DataFrame) -> DataFrame:
         F.avg(F.col("Target").cast("double")).alias("Target_Rate"),
         F.count_if(F.col("Frequency") == 0).cast("bigint").alias("Zero_Frequency"),
     )
+
+
+ABSENT = "Absent"
+
+
+def segment_transitions(panel: DataFrame) -> DataFrame:
+    """Customers moving from each segment at one cutoff to each segment at the next.
+
+    A customer without a snapshot row on one side counts as ``Absent`` there
+    (dropped out, or newly active). Both sides are keyed by customer and date
+    pair, so the outer join is an equi-join on unique keys.
+    """
+    dates = panel.select("Cutoff_Date").distinct()
+    # One row per snapshot date: ordering them needs no partitioning.
+    order = Window.orderBy("Cutoff_Date")
+    pairs = dates.select(
+        F.col("Cutoff_Date").alias("From_Cutoff"), F.lead("Cutoff_Date").over(order).alias("To_Cutoff")
+    ).where(F.col("To_Cutoff").isNotNull())
+    seg = with_segment(panel).select("CustomerID", "Cutoff_Date", "Segment")
+    before = seg.join(F.broadcast(pairs), seg.Cutoff_Date == pairs.From_Cutoff).select(
+        "CustomerID", "From_Cutoff", "To_Cutoff", F.col("Segment").alias("From_Segment")
+    )
+    after = seg.join(F.broadcast(pairs), seg.Cutoff_Date == pairs.To_Cutoff).select(
+        "CustomerID", "From_Cutoff", "To_Cutoff", F.col("Segment").alias("To_Segment")
+    )
+    moves = before.join(after, ["CustomerID", "From_Cutoff", "To_Cutoff"], "full_outer")
+    return moves.groupBy(
+        "From_Cutoff",
+        "To_Cutoff",
+        F.coalesce(F.col("From_Segment"), F.lit(ABSENT)).alias("From_Segment"),
+        F.coalesce(F.col("To_Segment"), F.lit(ABSENT)).alias("To_Segment"),
+    ).agg(F.count(F.lit(1)).cast("bigint").alias("Customers"))

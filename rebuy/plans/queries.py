@@ -15,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.operators import approx, cleaning, folds, metrics, rules, scores, segments, snapshots
+from rebuy.operators import approx, cleaning, folds, metrics, returns, rules, scores, segments, snapshots
 from rebuy.operators.calendar import collect_cutoffs, cutoff_calendar as calendar_of, cutoff_frame
 from rebuy.operators.models import feature_importance as model_importance
 from rebuy.plans import incremental, jobs, modelling
@@ -563,3 +563,16 @@ def streaming_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     state = Inputs(spark, folder).ws.path("stream_activity")
     activity.run_until_caught_up(activity.start_customer_activity(spark, table_path(folder, "invoice_lines"), state))
     return activity.customer_activity(spark, state)
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers moving between lifecycle segments from one cutoff to the next."""
+    return segments.segment_transitions(Inputs(spark, folder).panel())
+
+
+def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and value sold and returned per product and month."""
+    return returns.product_return_rates(Inputs(spark, folder).clean())

@@ -479,7 +479,37 @@ SELECT CustomerID, count(*)::BIGINT AS Lines,
 FROM clean GROUP BY CustomerID
 """
 
+SEGMENT_TRANSITIONS_SQL = f"""
+WITH {_PANEL},
+seg AS (SELECT CustomerID, Cutoff_Date, {_SEGMENT} AS Segment FROM panel),
+pairs AS (
+  SELECT From_Cutoff, To_Cutoff FROM (
+    SELECT Cutoff_Date AS From_Cutoff, lead(Cutoff_Date) OVER (ORDER BY Cutoff_Date) AS To_Cutoff
+    FROM (SELECT DISTINCT Cutoff_Date FROM panel)
+  ) WHERE To_Cutoff IS NOT NULL
+),
+a AS (SELECT s.CustomerID, p.From_Cutoff, p.To_Cutoff, s.Segment FROM seg s JOIN pairs p ON s.Cutoff_Date = p.From_Cutoff),
+b AS (SELECT s.CustomerID, p.From_Cutoff, p.To_Cutoff, s.Segment FROM seg s JOIN pairs p ON s.Cutoff_Date = p.To_Cutoff)
+SELECT coalesce(a.From_Cutoff, b.From_Cutoff) AS From_Cutoff, coalesce(a.To_Cutoff, b.To_Cutoff) AS To_Cutoff,
+       coalesce(a.Segment, 'Absent') AS From_Segment, coalesce(b.Segment, 'Absent') AS To_Segment,
+       count(*)::BIGINT AS Customers
+FROM a FULL JOIN b ON a.CustomerID = b.CustomerID AND a.From_Cutoff = b.From_Cutoff AND a.To_Cutoff = b.To_Cutoff
+GROUP BY ALL
+"""
+
+PRODUCT_RETURN_RATES_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL})
+SELECT StockCode, CAST(date_trunc('month', InvoiceDate) AS DATE) AS Month,
+       sum(Gross_Quantity)::BIGINT AS Units_Sold, sum(Return_Quantity)::BIGINT AS Units_Returned,
+       sum(Gross_Spend) AS Sales_Value, sum(Return_Amount) AS Returned_Value, count(*)::BIGINT AS Lines,
+       CASE WHEN sum(Gross_Spend) + sum(Return_Amount) = 0 THEN NULL
+            ELSE sum(Return_Amount)::DOUBLE / (sum(Gross_Spend) + sum(Return_Amount))::DOUBLE END AS Return_Share
+FROM clean GROUP BY ALL
+"""
+
 __all__ = [
+    "PRODUCT_RETURN_RATES_SQL",
+    "SEGMENT_TRANSITIONS_SQL",
     "AFFECTED_CUTOFFS_SQL",
     "STREAMING_CUSTOMER_ACTIVITY_SQL",
     "BASKET_FEATURES_SQL",
