@@ -67,7 +67,10 @@ def lines_by_window(
 ) -> DataFrame:
     """Pair every line with each cutoff whose observation or label window holds it.
 
-    Adds ``Cutoff_Date``, ``in_obs`` and ``in_label``. A line lands in about
+    Adds ``Cutoff_Date``, ``offset`` (line day minus cutoff, in days),
+    ``at_midnight`` (the line time is 00:00), ``in_obs`` and ``in_label``.
+    Cutoffs are midnights, so the timestamp bounds reduce to the day offset
+    and the midnight flag: integer work per paired row. A line lands in about
     (lookback + horizon) / 30 monthly cutoffs.
     """
     spark = lines.sparkSession
@@ -75,20 +78,23 @@ def lines_by_window(
     grid_rows = len(cutoffs) * (lookback_days + horizon_days + 1)
     if grid_rows <= BROADCAST_GRID_ROWS:
         grid = F.broadcast(grid)
-    c_ts = midnight(F.col("Cutoff_Date"))
-    in_obs = (F.col("offset") <= 0) & (F.col("InvoiceDate") <= c_ts)
-    in_label = (
-        (F.col("offset") >= 0)
-        & (F.col("InvoiceDate") > c_ts)
-        & (F.col("InvoiceDate") <= plus_days(c_ts, horizon_days))
+    day = F.to_date("InvoiceDate")
+    off = F.col("offset")
+    midnight_line = F.col("at_midnight")
+    # c - lookback <= ts <= c: any earlier window day, or the cutoff day at 00:00.
+    in_obs = (off < 0) | ((off == 0) & midnight_line)
+    # c < ts <= c + horizon: after 00:00 on the cutoff day, up to 00:00 on the last day.
+    in_label = ((off > 0) | ((off == 0) & ~midnight_line)) & (
+        (off < horizon_days) | ((off == horizon_days) & midnight_line)
     )
     return (
-        lines.withColumn("day", F.to_date("InvoiceDate"))
+        lines.withColumn("day", day)
+        .withColumn("at_midnight", F.col("InvoiceDate") == midnight(day))
         .join(grid, "day")
-        .where(in_obs | in_label)
         .withColumn("in_obs", in_obs)
         .withColumn("in_label", in_label)
-        .drop("day", "offset")
+        .where(F.col("in_obs") | F.col("in_label"))
+        .drop("day")
     )
 
 

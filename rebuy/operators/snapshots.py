@@ -29,6 +29,13 @@ from rebuy.schema import HORIZON_DAYS, LOOKBACK_DAYS, PANEL_COLUMNS
 
 TRAILING_DAYS = (60, 90)
 KEYS = ["CustomerID", "Cutoff_Date"]
+# Prices have four decimals: money inside the snapshot build is in 1/10^4 units.
+MONEY_SCALE = 10_000
+
+
+def money(units: Column) -> Column:
+    """Whole ten-thousandths back to currency as a double (correctly rounded)."""
+    return units.cast("double") / F.lit(float(MONEY_SCALE))
 
 
 def is_purchase(quantity: Column, is_return: Column) -> Column:
@@ -46,24 +53,40 @@ def windowed_lines(
     lookback_days: int = LOOKBACK_DAYS,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Clean lines paired with cutoffs, with purchase, label and age columns."""
-    lines = ensure_line_values(clean).select(
+    """Clean lines paired with cutoffs, with purchase, label and age columns.
+
+    Money is carried as exact whole ten-thousandths in ``long`` columns
+    (``TotalSpend`` and ``Gross_Spend`` scaled by 10^4): prices have four
+    decimals, so every line value and every sum is an exact integer, and long
+    sums avoid the slow arbitrary-precision path of wide decimals. An
+    overflow fails the job instead of wrapping.
+    """
+    lines = ensure_line_values(clean)
+    price = F.round(F.col("UnitPrice").cast("double") * F.lit(MONEY_SCALE)).cast("long")
+    qty = F.col("Quantity")
+    lines = lines.select(
         "CustomerID",
         "InvoiceNo",
         "StockCode",
         "InvoiceDate",
         "Quantity",
         "Is_Return",
-        "TotalSpend",
-        "Gross_Spend",
+        (qty * price).alias("TotalSpend"),
+        F.when(F.col("Is_Return") == 0, F.abs(qty) * price).otherwise(F.lit(0).cast("long")).alias("Gross_Spend"),
         "Gross_Quantity",
     )
+    lines = lines.withColumn("buys", is_purchase(F.col("Quantity"), F.col("Is_Return"))).withColumn(
+        "repeats", is_label_line(F.col("InvoiceNo"), F.col("Quantity"))
+    )
     paired = lines_by_window(lines, cutoffs, lookback_days, horizon_days)
-    c_ts = midnight(F.col("Cutoff_Date"))
+    # Whole days from the line to the cutoff: the day offset, one less when the
+    # line is later than 00:00 on its day.
+    age = -F.col("offset") - (~F.col("at_midnight")).cast("int")
     return (
-        paired.withColumn("purchase", F.col("in_obs") & is_purchase(F.col("Quantity"), F.col("Is_Return")))
-        .withColumn("label_line", F.col("in_label") & is_label_line(F.col("InvoiceNo"), F.col("Quantity")))
-        .withColumn("age", whole_days(F.col("InvoiceDate"), c_ts))
+        paired.withColumn("purchase", F.col("in_obs") & F.col("buys"))
+        .withColumn("label_line", F.col("in_label") & F.col("repeats"))
+        .withColumn("age", F.when(F.col("in_obs"), age))
+        .drop("buys", "repeats", "offset", "at_midnight")
     )
 
 
@@ -219,13 +242,13 @@ def snapshot_facts(
         F.month("Cutoff_Date").cast("int").alias("Cutoff_Month"),
         recency.alias("Recency"),
         F.col("Frequency").cast("bigint").alias("Frequency"),
-        F.col("net").cast("double").alias("Net_Monetary"),
-        F.coalesce(F.col("gross").cast("double"), F.lit(0.0)).alias("Gross_Monetary"),
+        money(F.col("net")).alias("Net_Monetary"),
+        F.coalesce(money(F.col("gross")), F.lit(0.0)).alias("Gross_Monetary"),
         gross_qty.alias("Gross_Quantity"),
         unique_products.alias("Unique_Products"),
         (F.col("Lines").cast("double") / invoices_n.cast("double")).alias("Avg_Basket_Size"),
         (gross_qty.cast("double") / per_invoice).alias("Mean_Quantity_Per_Invoice"),
-        (F.coalesce(F.col("gross").cast("double"), F.lit(0.0)) / per_invoice).alias("Mean_Spend_Per_Invoice"),
+        (F.coalesce(money(F.col("gross")), F.lit(0.0)) / per_invoice).alias("Mean_Spend_Per_Invoice"),
         (unique_products.cast("double") / (gross_qty.cast("double") + F.lit(0.00001))).alias("Diversity_Score"),
         interval_mean.alias("Purchase_Interval_Mean"),
         interval_std.alias("Purchase_Interval_Std"),
@@ -235,7 +258,7 @@ def snapshot_facts(
             for n in trailing_days
             for c in (
                 F.col(f"Freq_Last_{n}D").cast("bigint").alias(f"Freq_Last_{n}D"),
-                F.coalesce(F.col(f"spend_{n}").cast("double"), F.lit(0.0)).alias(f"Spend_Last_{n}D"),
+                F.coalesce(money(F.col(f"spend_{n}")), F.lit(0.0)).alias(f"Spend_Last_{n}D"),
             )
         ],
         lifetime.alias("Lifetime_Days"),
