@@ -15,7 +15,6 @@ from rebuy.functions.metrics import (
     GRID_START,
     GRID_STEP,
     confusion_cells,
-    f1_positive,
     five_metrics,
     grid_bucket,
     macro_f1,
