@@ -308,3 +308,15 @@ def rule_model_comparison(rule_backtest: DataFrame, folds: DataFrame) -> DataFra
         .orderBy(F.col("Mean_Macro_F1").desc(), F.col("Method"))
     )
 
+
+
+def calibration_bands(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Mean predicted probability against the actual repeat rate in equal-width
+    probability bands, per model and score date (band ``b`` holds scores in
+    [b / bands, (b + 1) / bands), the top band also 1.0)."""
+    band = F.least(F.floor(F.col("Purchase_Probability") * F.lit(bands)), F.lit(bands - 1)).cast("int")
+    return scored.groupBy("Model", "Cutoff_Date", band.alias("Band")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("Customers"),
+        F.avg("Purchase_Probability").alias("Mean_Probability"),
+        F.avg(F.col("Target").cast("double")).alias("Repeat_Rate"),
+    )

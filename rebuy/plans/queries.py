@@ -576,3 +576,8 @@ def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
 def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Units and value sold and returned per product and month."""
     return returns.product_return_rates(Inputs(spark, folder).clean())
+
+
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted against actual repeat rates in ten probability bands per model and date."""
+    return scores.calibration_bands(Inputs(spark, folder).scored())

@@ -507,7 +507,16 @@ SELECT StockCode, CAST(date_trunc('month', InvoiceDate) AS DATE) AS Month,
 FROM clean GROUP BY ALL
 """
 
+SCORE_CALIBRATION_SQL = f"""
+WITH {_SCORED}
+SELECT Model, Cutoff_Date, least(floor(Purchase_Probability * 10), 9)::INTEGER AS Band,
+       count(*)::BIGINT AS Customers, avg(Purchase_Probability) AS Mean_Probability,
+       avg(Target::DOUBLE) AS Repeat_Rate
+FROM scored GROUP BY ALL
+"""
+
 __all__ = [
+    "SCORE_CALIBRATION_SQL",
     "PRODUCT_RETURN_RATES_SQL",
     "SEGMENT_TRANSITIONS_SQL",
     "AFFECTED_CUTOFFS_SQL",
