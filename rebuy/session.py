@@ -61,3 +61,20 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
             "their tables and cut lineage."
         )
     return root.rstrip("/") if root else None
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
+    """Shuffle and scan settings sized to the input volume.
+
+    Shuffles start with enough partitions for about ``partition_bytes`` of
+    input each (at least two per core) and adaptive execution merges small
+    ones; scans split files into pieces of the same size, so tasks fit in
+    executor memory at any data size.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
