@@ -26,6 +26,8 @@ from rebuy.plans.workspace import table_exists
 from rebuy.schema import FOLD_METRIC_COLUMNS, LOGISTIC, MODEL_FEATURES, MODELS, PREDICTION_COLUMNS
 
 KEYS = ["CustomerID", "Cutoff_Date"]
+FIT_PARALLELISM_KEY = "rebuy.fit.parallelism"
+DEFAULT_FIT_PARALLELISM = 16
 
 
 def fold_plan(panel: DataFrame, purge_days: int = 0, min_train_cutoffs: int = 1) -> list[tuple[dt.date, list[dt.date]]]:
@@ -118,17 +120,20 @@ def backtest(
     models: list[str] = MODELS,
     purge_days: int = 0,
     settings: ModelSettings = DEFAULT_SETTINGS,
-    parallelism: int = 8,
+    parallelism: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest models on every walk-forward fold.
 
-    Returns (predictions, fold info); both are read back from the written
-    fold tables.
+    ``parallelism`` folds are fitted at once (default: the session setting
+    ``rebuy.fit.parallelism``, else 16). Returns (predictions, fold info); both
+    are read back from the written fold tables.
     """
     plan = fold_plan(panel, purge_days)
     tasks = [(name, test, trains) for name in models for test, trains in plan if trains]
     if not tasks:
         raise ValueError("no walk-forward fold has training dates")
+    if parallelism is None:
+        parallelism = int(spark.conf.get(FIT_PARALLELISM_KEY, str(DEFAULT_FIT_PARALLELISM)))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
         infos = list(pool.map(lambda t: run_fold(spark, panel, t[0], t[1], t[2], out_dir, settings), tasks))
     paths = [f"{out_dir}/{_slug(n)}/{t.isoformat()}" for n, t, _ in tasks]
