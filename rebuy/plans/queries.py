@@ -176,14 +176,17 @@ def _panel_columns(spark: SparkSession, folder: str, cols: list[str]) -> DataFra
 
 
 def repeat_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Target per snapshot row: 1 when the customer buys again within 90 days after the cutoff."""
     return _panel_columns(spark, folder, ["Target"])
 
 
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and money features of each snapshot row from its 120-day window."""
     return _panel_columns(spark, folder, ["Net_Monetary", "Gross_Monetary", "Gross_Quantity", "Recency", "Frequency"])
 
 
 def basket_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Basket size, per-invoice means and product diversity of each snapshot row."""
     return _panel_columns(
         spark,
         folder,
@@ -192,14 +195,17 @@ def basket_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and spread of the gaps between purchase invoices, and recency against that cadence."""
     return _panel_columns(spark, folder, ["Purchase_Interval_Mean", "Purchase_Interval_Std", "Recency_vs_Cadence"])
 
 
 def trailing_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase invoices and purchase spend in the last 60 and 90 days before each cutoff."""
     return _panel_columns(spark, folder, ["Freq_Last_60D", "Freq_Last_90D", "Spend_Last_60D", "Spend_Last_90D"])
 
 
 def customer_lifetime(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last purchase in the window, days since the first, recency relative to that span."""
     return _panel_columns(
         spark, folder, ["First_Purchase_Date", "Last_Purchase_Date", "Lifetime_Days", "Customer_Age_Ratio"]
     )
@@ -217,10 +223,12 @@ def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, repeat rate and rows without purchases at each cutoff: the first check of a panel."""
     return segments.snapshot_profile(Inputs(spark, folder).panel())
 
 
 def lifecycle_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifecycle segment of every snapshot row from its frequency and recency."""
     return segments.with_segment(Inputs(spark, folder).panel()).select("CustomerID", "Cutoff_Date", "Segment")
 
 
@@ -235,10 +243,12 @@ def horizon_label_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quintile boundaries of recency, frequency and spend at each cutoff."""
     return approx.feature_quantiles(Inputs(spark, folder).panel())
 
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct purchased products and buyers in each cutoff's window."""
     inputs = Inputs(spark, folder)
     return approx.window_distinct_counts(inputs.clean(), inputs.cutoffs())
 
@@ -247,6 +257,7 @@ def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Five simple rule predictions per snapshot row, the baselines a model must beat."""
     return rules.rule_predictions(Inputs(spark, folder).panel())
 
 
@@ -265,32 +276,39 @@ def rule_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean quality of each rule over all cutoffs, best macro-F1 first."""
     return rules.rule_leaderboard(rules.rule_backtest(rules.rule_predictions(Inputs(spark, folder).panel())))
 
 
 def walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Expanding-window folds: each panel date tested once, trained on all earlier dates."""
     return folds.walk_forward_folds(Inputs(spark, folder).panel())
 
 
 def purged_walk_forward_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Walk-forward folds keeping only training dates a full label horizon before the test date."""
     return folds.walk_forward_folds(Inputs(spark, folder).panel(), purge_days=90)
 
 
 def fold_leakage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Label days past the test date and positives decided by test-period purchases, per fold pair."""
     snaps = Inputs(spark, folder).snapshots()
     return folds.fold_leakage_audit(folds.walk_forward_folds(snaps), snaps)
 
 
 def design_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen model inputs and the label of every snapshot row."""
     return folds.design_matrix(Inputs(spark, folder).panel())
 
 
 def scaler_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and population deviation of each model input over each fold's training rows."""
     panel = Inputs(spark, folder).panel()
     return folds.scaler_statistics(panel, folds.walk_forward_folds(panel))
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Balanced class weights of each fold's training rows."""
     panel = Inputs(spark, folder).panel()
     return folds.class_weights(panel, folds.walk_forward_folds(panel))
 
@@ -304,18 +322,22 @@ def scored_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def binary_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Macro-F1, balanced accuracy, recalls and precision of delivered scores at 0.5, per model and date."""
     return scores.per_date_metrics(Inputs(spark, folder).scored())
 
 
 def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact AUC of delivered scores per model and date."""
     return metrics.roc_auc(Inputs(spark, folder).scored(), ["Model", "Cutoff_Date"])
 
 
 def best_threshold(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid threshold maximising macro-F1 of delivered scores per model and date."""
     return metrics.best_threshold(Inputs(spark, folder).scored(), ["Model", "Cutoff_Date"])
 
 
 def top_k_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision and lift among the top 10% and 20% scores per model and date."""
     return metrics.top_share_lift(Inputs(spark, folder).scored(), ["Model", "Cutoff_Date"])
 
 
@@ -335,6 +357,7 @@ def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def best_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered model with the best mean walk-forward macro-F1."""
     return scores.best_model(scores.model_leaderboard(Inputs(spark, folder).score_folds()))
 
 
@@ -347,14 +370,17 @@ def segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Actual outcome and every delivered model's probability per customer at the latest date."""
     return scores.scorecard(scores.latest_date_rows(Inputs(spark, folder).scored()))
 
 
 def holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered models on the latest date: quality at 0.5 and at a threshold tuned on earlier dates."""
     return scores.holdout_comparison(Inputs(spark, folder).scored())
 
 
 def rule_model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules and delivered models averaged over the dates where all were evaluated."""
     inputs = Inputs(spark, folder)
     backtest = rules.rule_backtest(rules.rule_predictions(inputs.panel()))
     return scores.rule_model_comparison(backtest, inputs.score_folds())
