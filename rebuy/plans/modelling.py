@@ -27,7 +27,7 @@ from rebuy.schema import FOLD_METRIC_COLUMNS, LOGISTIC, MODEL_FEATURES, MODELS,
 
 KEYS = ["CustomerID", "Cutoff_Date"]
 FIT_PARALLELISM_KEY = "rebuy.fit.parallelism"
-DEFAULT_FIT_PARALLELISM = 16
+DEFAULT_FIT_PARALLELISM = 8
 
 
 def fold_plan(panel: DataFrame, purge_days: int = 0, min_train_cutoffs: int = 1) -> list[tuple[dt.date, list[dt.date]]]:
@@ -125,7 +125,7 @@ def backtest(
     """Backtest models on every walk-forward fold.
 
     ``parallelism`` folds are fitted at once (default: the session setting
-    ``rebuy.fit.parallelism``, else 16). Returns (predictions, fold info); both
+    ``rebuy.fit.parallelism``, else 8). Returns (predictions, fold info); both
     are read back from the written fold tables.
     """
     plan = fold_plan(panel, purge_days)
