@@ -56,7 +56,8 @@ def windowed_lines(
     """Clean lines paired with cutoffs, with purchase, label and age columns.
 
     Money is carried as exact whole ten-thousandths in ``long`` columns
-    (``TotalSpend`` and ``Gross_Spend`` scaled by 10^4): prices have four
+    (``spend_units`` and ``gross_units``, the line's total and gross spend
+    times 10^4): prices have four
     decimals, so every line value and every sum is an exact integer, and long
     sums avoid the slow arbitrary-precision path of wide decimals. An
     overflow fails the job instead of wrapping.
@@ -71,8 +72,8 @@ def windowed_lines(
         "InvoiceDate",
         "Quantity",
         "Is_Return",
-        (qty * price).alias("TotalSpend"),
-        F.when(F.col("Is_Return") == 0, F.abs(qty) * price).otherwise(F.lit(0).cast("long")).alias("Gross_Spend"),
+        (qty * price).alias("spend_units"),
+        F.when(F.col("Is_Return") == 0, F.abs(qty) * price).otherwise(F.lit(0).cast("long")).alias("gross_units"),
         "Gross_Quantity",
     )
     lines = lines.withColumn("buys", is_purchase(F.col("Quantity"), F.col("Is_Return"))).withColumn(
@@ -96,8 +97,8 @@ def invoice_facts(windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING
     obs = F.col("in_obs")
     aggs = [
         F.count_if(obs).alias("obs_lines"),
-        F.sum(F.when(obs, F.col("TotalSpend"))).alias("net"),
-        F.sum(F.when(obs, F.col("Gross_Spend"))).alias("gross"),
+        F.sum(F.when(obs, F.col("spend_units"))).alias("net"),
+        F.sum(F.when(obs, F.col("gross_units"))).alias("gross"),
         F.sum(F.when(obs, F.col("Gross_Quantity"))).alias("gross_qty"),
         F.bool_or(p).alias("is_purchase"),
         F.min(F.when(p, F.col("InvoiceDate"))).alias("purchase_time"),
@@ -109,7 +110,7 @@ def invoice_facts(windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING
     for n in trailing_days:
         recent = p & (F.col("age") <= n)
         aggs.append(F.bool_or(recent).alias(f"recent_{n}"))
-        aggs.append(F.sum(F.when(recent, F.col("TotalSpend"))).alias(f"recent_spend_{n}"))
+        aggs.append(F.sum(F.when(recent, F.col("spend_units"))).alias(f"recent_spend_{n}"))
     return windowed.groupBy(*KEYS, "InvoiceNo").agg(*aggs)
 
 
