@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import uuid
 from functools import lru_cache
 
@@ -45,18 +46,37 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+# Source tables whose files decide whether stage tables can be reused.
+SOURCE_TABLES = ("invoice_lines", "invoice_lines_text", "model_scores")
+_FINGERPRINT_SECONDS = 60.0
+_fingerprints: dict[str, tuple[float, str]] = {}
+
+
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
-    """Digest of every file under ``folder``: relative name, size, modification time."""
-    fs, root, _ = _hadoop_fs(spark, folder)
+    """Digest of every file of the source tables in ``folder``: name, size, modification time.
+
+    Spark lists the same files when it reads the tables; the digest is kept
+    for a minute so the several stages of one query list them once.
+    """
+    now = time.monotonic()
+    cached = _fingerprints.get(folder)
+    if cached and now - cached[0] < _FINGERPRINT_SECONDS:
+        return cached[1]
     digest = hashlib.sha1(folder.encode())
-    files = fs.listFiles(root, True)
     entries = []
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    for name in SOURCE_TABLES:
+        fs, root, _ = _hadoop_fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        if not fs.exists(root):
+            continue
+        files = fs.listFiles(root, True)
+        while files.hasNext():
+            st = files.next()
+            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     for e in sorted(entries):
         digest.update(e.encode())
-    return digest.hexdigest()[:12]
+    value = digest.hexdigest()[:12]
+    _fingerprints[folder] = (now, value)
+    return value
 
 
 def _slug(text: str) -> str:
