@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: naive timestamps compare in UTC, adaptive
@@ -63,6 +65,21 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     return root.rstrip("/") if root else None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the shared folder of the session.
+
+    Only a session whose executors run on this machine may go without
+    ``spark.checkpoint.dir``; it gets a new temporary folder. On a cluster a
+    missing setting is an error, because executors could not share the files.
+    """
+    root = checkpoint_root(spark, required=not spark.sparkContext.master.startswith("local["))
+    if not root:
+        root = tempfile.mkdtemp(prefix="rebuy-checkpoints-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def scale_settings(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 * 1024) -> dict[str, str]:
     """Shuffle and scan settings sized to the input volume.
 
