@@ -95,7 +95,7 @@ def test_empty_tables_repeated_rows_and_null_ids(spark):
     assert group_near_duplicates(spark.createDataFrame([], schema)).count() == 0
     rows = [(1, "one two three four", "en", "s", 18, 1)] * 3 + [(None, "something else entirely", None, None, None, None), (0, "one two three four", "en", "s", 18, 1)]
     docs = spark.createDataFrame(rows, schema)
-    assert sorted(r.component_id or -1 for r in group_near_duplicates(docs).collect()) == [-1, 0, 0, 0, 0]
+    assert sorted(-1 if r.component_id is None else r.component_id for r in group_near_duplicates(docs).collect()) == [-1, 0, 0, 0, 0]
     kept = keep_one_of_each(spark, docs, "")
     assert sorted((r.doc_id is None, r.doc_id) for r in kept.collect()) == [(False, 0), (True, None)]
     assert kept.columns == ["doc_id", "text", "lang", "source", "n_chars"]
