@@ -33,13 +33,12 @@ def running_totals(
     """Add inclusive running sums ``cum_<v>`` of ``value_cols`` within each group.
 
     ``order_cols`` are column names or sort expressions such as
-    ``F.col("score").desc()``.
+    ``F.col("score").desc()``. Without ``partitions``, adaptive execution sizes
+    the slices to the data, so a small input makes few of them.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_exprs = [F.col(c) if isinstance(c, str) else c for c in order_cols]
     sliced = (
-        df.repartitionByRange(n, *[F.col(g) for g in group_cols], *sort_exprs)
+        df.repartitionByRange(*([partitions] if partitions else []), *[F.col(g) for g in group_cols], *sort_exprs)
         .withColumn("_slice", F.spark_partition_id())
         .checkpoint(eager=True)
     )
