@@ -13,7 +13,6 @@ languages; prediction reads every whole text where it lies, without a shuffle.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -71,16 +70,18 @@ def code_book(languages: int, seed: int = 7) -> np.ndarray:
     return max(trials, key=lambda c: -np.max(c @ c.T - np.eye(languages) * 2 * bits))
 
 
-def fit_bits(x: np.ndarray, signs: np.ndarray, rounds: int = 150, decay: float = 1e-5):
-    """Logistic regressions, one per column of ``signs``, by accelerated gradient descent."""
+def fit_bits(x: np.ndarray, signs: np.ndarray, rounds: int = 200, decay: float = 1e-5) -> tuple[np.ndarray, np.ndarray]:
+    """Logistic regressions, one per column of ``signs``, by accelerated gradient descent.
+
+    Rows of ``x`` have unit length, for which the step size is safe.
+    """
+    x = np.column_stack([x, np.ones(len(x), np.float32)])
     w = ahead = np.zeros((x.shape[1], signs.shape[1]), np.float32)
-    b = np.zeros(signs.shape[1], np.float32)
     for i in range(rounds):
-        slope = -signs / (1 + np.exp(np.clip(signs * (x @ ahead + b), -30, 30))) / len(x)
-        new = ahead - 4.0 * (x.T @ slope + decay * ahead)
-        b = b - 1.0 * slope.sum(axis=0)
-        ahead, w = new + i / (i + 3) * (new - w), new
-    return w.astype(np.float32), b.astype(np.float32)
+        slope = -signs / (1 + np.exp(np.clip(signs * (x @ ahead), -30, 30))) / max(1, len(x))
+        new = ahead - np.float32(2) * (x.T @ slope + np.float32(decay) * ahead)
+        ahead, w = new + np.float32(i / (i + 3)) * (new - w), new
+    return w[:-1], w[-1]
 
 
 def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:

@@ -170,6 +170,6 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat that id are copies too, so one of them stays.
     """
     groups = group_near_duplicates(docs)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    kept = document_columns(docs).join(first, F.col("doc_id").eqNullSafe(first["doc_id"]), "left_semi")
+    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first_id")).distinct()
+    kept = document_columns(docs).join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
     return kept.dropDuplicates(["doc_id"])
