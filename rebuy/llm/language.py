@@ -164,7 +164,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents whose language can be told; those without letters or between two languages go."""
+    """Documents whose language can be told.
+
+    Those without letters go, and those exactly between two languages; a text
+    that merely quotes another language stays.
+    """
     model = fit(docs.where(~in_split(F.col("doc_id"), 4, 2)))
     names = docs.columns
-    return identify(docs, model).where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(*names)
+    return identify(docs, model, min_lead=0.001).where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(*names)
