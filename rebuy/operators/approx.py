@@ -52,9 +52,12 @@ def feature_quantiles(
 def window_distinct_counts(
     clean: DataFrame, cutoffs: list[dt.date], relative_error: float = 0.01
 ) -> DataFrame:
-    """Approximate distinct purchased products and buyers in each cutoff's window."""
-    purchases = windowed_lines(clean, cutoffs).where("purchase")
-    return purchases.groupBy("Cutoff_Date").agg(
-        F.approx_count_distinct("StockCode", relative_error).cast("double").alias("Approx_Products"),
-        F.approx_count_distinct("CustomerID", relative_error).cast("double").alias("Approx_Buyers"),
+    """Approximate distinct purchased products and buyers in each cutoff's window.
+
+    A window that holds only returns counts zero of both.
+    """
+    bought = F.col("purchase")
+    return windowed_lines(clean, cutoffs).groupBy("Cutoff_Date").agg(
+        F.approx_count_distinct(F.when(bought, F.col("StockCode")), relative_error).cast("double").alias("Approx_Products"),
+        F.approx_count_distinct(F.when(bought, F.col("CustomerID")), relative_error).cast("double").alias("Approx_Buyers"),
     )

@@ -128,9 +128,17 @@ def refresh_panel(
     lookback_days: int = LOOKBACK_DAYS,
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Bring the latest panel version (built from lines loaded by ``after``) up
-    to the lines loaded by ``until``; returns the new version's rows."""
+    """Bring the latest panel version up to the lines loaded by ``until``.
+
+    Lines count as new from the stored version's own load time on, so a missed
+    batch is caught up; ``after`` only matters without a stored version.
+    Returns the new version's rows.
+    """
     current = latest_panel_version(spark, panel_dir)
+    if current is not None:
+        after = current[0]
+        if until < after:
+            raise ValueError(f"the stored panel already holds lines loaded by {after}, later than {until}")
     target = f"{panel_dir}/as-of-{_stamp(until)}"
     if current is not None and current[1] == target:
         return read_snapshots(spark, target)

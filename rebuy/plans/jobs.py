@@ -48,8 +48,8 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     if replace or not table_exists(df.sparkSession, path):
         if replace:
             write(path)
-        else:
-            publish(df.sparkSession, write, path)
+        elif not publish(df.sparkSession, write, path) and not table_exists(df.sparkSession, path):
+            raise RuntimeError(f"could not move the finished table to {path}")
 
 
 def clean_job(

@@ -10,6 +10,7 @@ after a failure repeats only what is missing and never doubles rows.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import re
 from concurrent.futures import ThreadPoolExecutor
 
@@ -65,6 +66,33 @@ def train_threshold(scored: DataFrame) -> tuple[float, float]:
     return float(r["Selected_Threshold"]), float(r["Macro_F1_At_Threshold"])
 
 
+def fit_prefix(
+    spark: SparkSession, panel: DataFrame, name: str, train_dates: list[dt.date], fits_dir: str, settings: ModelSettings
+) -> tuple[PipelineModel, dict]:
+    """The model trained on ``train_dates``, with its size and tuned threshold.
+
+    Saved under its training dates, so every fold and backtest that trains on
+    the same dates shares one fit. A fit counts as finished once its last file,
+    the table of its threshold, is in place.
+    """
+    digest = hashlib.sha1(",".join(d.isoformat() for d in sorted(train_dates)).encode()).hexdigest()[:12]
+    path = f"{fits_dir}/{_slug(name)}/{digest}"
+    if table_exists(spark, f"{path}/fit"):
+        return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/fit").first().asDict()
+    train = _model_rows(panel).where(F.col("Cutoff_Date").isin(train_dates))
+    n_train = train.count()
+    train = fit_partitions(train, n_train)
+    model, _ = fit_model(name, train, settings)
+    threshold, train_f1 = train_threshold(score(model, train))
+    model.write().overwrite().save(f"{path}/pipeline")
+    fit = {"Train_Customers": n_train, "Train_Selected_Threshold": threshold, "Train_Macro_F1_At_Threshold": train_f1}
+    write_table(spark.createDataFrame([fit], FIT_DDL).coalesce(1), f"{path}/fit")
+    return model, fit
+
+
+FIT_DDL = "Train_Customers bigint, Train_Selected_Threshold double, Train_Macro_F1_At_Threshold double"
+
+
 def run_fold(
     spark: SparkSession,
     panel: DataFrame,
@@ -73,20 +101,16 @@ def run_fold(
     train_dates: list[dt.date],
     out_dir: str,
     settings: ModelSettings = DEFAULT_SETTINGS,
+    fits_dir: str | None = None,
 ) -> dict:
-    """Fit, tune and predict one fold; writes the fold's predictions."""
+    """Fit (or load), tune and predict one fold; writes the fold's predictions."""
     path = f"{out_dir}/{_slug(name)}/{test_date.isoformat()}"
     info_path = path + "_info"
     if table_exists(spark, path) and table_exists(spark, info_path):
         return spark.read.parquet(info_path).collect()[0].asDict()
-    rows = _model_rows(panel)
-    train = rows.where(F.col("Cutoff_Date").isin(train_dates))
-    test = rows.where(F.col("Cutoff_Date") == F.lit(test_date))
-    n_train = train.count()
-    train = fit_partitions(train, n_train)
-    model, _ = fit_model(name, train, settings)
-    threshold, train_f1 = train_threshold(score(model, train))
-    preds = score(model, test).select(
+    model, fit = fit_prefix(spark, panel, name, train_dates, fits_dir or f"{out_dir}/fits", settings)
+    threshold = fit["Train_Selected_Threshold"]
+    preds = score(model, _model_rows(panel).where(F.col("Cutoff_Date") == F.lit(test_date))).select(
         *KEYS,
         "Target",
         F.lit(name).alias("Model"),
@@ -95,14 +119,7 @@ def run_fold(
         (F.col("Purchase_Probability") >= F.lit(threshold)).cast("int").alias("Prediction"),
     )
     write_table(preds.select(*PREDICTION_COLUMNS), path)
-    info = {
-        "Model": name,
-        "Test_Cutoff": test_date,
-        "Train_Cutoffs": len(train_dates),
-        "Train_Customers": n_train,
-        "Train_Selected_Threshold": threshold,
-        "Train_Macro_F1_At_Threshold": train_f1,
-    }
+    info = {"Model": name, "Test_Cutoff": test_date, "Train_Cutoffs": len(train_dates), **fit}
     write_table(spark.createDataFrame([info], FOLD_INFO_DDL), info_path)
     return info
 
@@ -121,21 +138,28 @@ def backtest(
     purge_days: int = 0,
     settings: ModelSettings = DEFAULT_SETTINGS,
     parallelism: int | None = None,
+    fits_dir: str | None = None,
+    latest_only: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest models on every walk-forward fold.
 
     ``parallelism`` folds are fitted at once (default: the session setting
-    ``rebuy.fit.parallelism``, else 8). Returns (predictions, fold info); both
+    ``rebuy.fit.parallelism``, else 8). Backtests that share ``fits_dir`` share
+    the models trained on the same dates. ``latest_only`` runs just the fold of
+    the last test date. Returns (predictions, fold info); both
     are read back from the written fold tables.
     """
     plan = fold_plan(panel, purge_days)
     tasks = [(name, test, trains) for name in models for test, trains in plan if trains]
+    if latest_only and tasks:
+        last = max(test for _, test, _ in tasks)
+        tasks = [t for t in tasks if t[1] == last]
     if not tasks:
         raise ValueError("no walk-forward fold has training dates")
     if parallelism is None:
         parallelism = int(spark.conf.get(FIT_PARALLELISM_KEY, str(DEFAULT_FIT_PARALLELISM)))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        infos = list(pool.map(lambda t: run_fold(spark, panel, t[0], t[1], t[2], out_dir, settings), tasks))
+        infos = list(pool.map(lambda t: run_fold(spark, panel, t[0], t[1], t[2], out_dir, settings, fits_dir), tasks))
     paths = [f"{out_dir}/{_slug(n)}/{t.isoformat()}" for n, t, _ in tasks]
     predictions = spark.read.parquet(*paths).select(*PREDICTION_COLUMNS)
     info = spark.createDataFrame(infos, FOLD_INFO_DDL)

@@ -72,10 +72,14 @@ class Inputs:
             jobs.write_table(scores.scored_snapshots(raw_scores, snaps), path)
         return self.spark.read.parquet(path)
 
-    def backtest(self, models: list[str] = MODELS, purge_days: int = 0) -> tuple[DataFrame, DataFrame]:
+    def backtest(
+        self, models: list[str] = MODELS, purge_days: int = 0, latest_only: bool = False
+    ) -> tuple[DataFrame, DataFrame]:
         """Walk-forward predictions and fold info; finished folds are reused."""
         out = self.ws.path("purged_backtest" if purge_days else "backtest")
-        return modelling.backtest(self.spark, self.panel(), out, models, purge_days)
+        return modelling.backtest(
+            self.spark, self.panel(), out, models, purge_days, fits_dir=self.ws.path("fits"), latest_only=latest_only
+        )
 
     def model_folds(self, purge_days: int = 0) -> DataFrame:
         """Fold table of the three-model backtest, stored once."""
@@ -507,7 +511,8 @@ def model_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     """Actual outcome and each backtested model's probability at the latest test date."""
-    return scores.scorecard(scores.latest_date_rows(Inputs(spark, folder).model_predictions()))
+    predictions, _ = Inputs(spark, folder).backtest(latest_only=True)
+    return scores.scorecard(scores.latest_date_rows(predictions))
 
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:

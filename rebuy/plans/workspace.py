@@ -12,12 +12,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-import time
 import uuid
 from functools import lru_cache
 
 from pyspark.sql import SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from rebuy.session import checkpoint_root
 
@@ -48,20 +46,13 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 # Source tables whose files decide whether stage tables can be reused.
 SOURCE_TABLES = ("invoice_lines", "invoice_lines_text", "model_scores")
-_FINGERPRINT_SECONDS = 60.0
-_fingerprints: dict[str, tuple[float, str]] = {}
 
 
 def input_fingerprint(spark: SparkSession, folder: str) -> str:
     """Digest of every file of the source tables in ``folder``: name, size, modification time.
 
-    Spark lists the same files when it reads the tables; the digest is kept
-    for a minute so the several stages of one query list them once.
+    Taken anew for every query, so lines that have just landed are never missed.
     """
-    now = time.monotonic()
-    cached = _fingerprints.get(folder)
-    if cached and now - cached[0] < _FINGERPRINT_SECONDS:
-        return cached[1]
     digest = hashlib.sha1(folder.encode())
     entries = []
     for name in SOURCE_TABLES:
@@ -74,9 +65,7 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
             entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
     for e in sorted(entries):
         digest.update(e.encode())
-    value = digest.hexdigest()[:12]
-    _fingerprints[folder] = (now, value)
-    return value
+    return digest.hexdigest()[:12]
 
 
 def _slug(text: str) -> str:
@@ -112,15 +101,8 @@ class Workspace:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed table (with its success marker) is at ``path``."""
-    try:
-        fs, p, jvm = _hadoop_fs(spark, path + "/_SUCCESS")
-        return bool(fs.exists(p))
-    except Exception:
-        try:
-            spark.read.parquet(path).schema
-            return True
-        except AnalysisException:
-            return False
+    fs, p, _ = _hadoop_fs(spark, path + "/_SUCCESS")
+    return bool(fs.exists(p))
 
 
 def publish(spark: SparkSession, write, path: str) -> bool:
@@ -129,7 +111,9 @@ def publish(spark: SparkSession, write, path: str) -> bool:
     ``write`` is called with a private folder that this call creates. The
     move happens only if no table is at ``path`` yet, so two runs building
     the same table never interleave files; the loser removes its own
-    private folder. Returns True when this call's table was published.
+    private folder. A folder at ``path`` without a success marker is no table:
+    it is moved aside, under a name that tells so, and kept. Returns True when
+    this call's table was published.
     """
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     write(staging)
@@ -138,6 +122,8 @@ def publish(spark: SparkSession, write, path: str) -> bool:
     parent = target.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)
+    if fs.exists(target) and not table_exists(spark, path):
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{path}.unfinished-{uuid.uuid4().hex[:12]}"))
     if not fs.exists(target) and fs.rename(source, target):
         return True
     fs.delete(source, True)

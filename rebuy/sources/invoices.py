@@ -6,7 +6,7 @@ lacks a required column, instead of letting a missing column turn into nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.schema import LANDED_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, TEXT_SCHEMA
@@ -27,11 +27,21 @@ def _require(columns: list[str], present: list[str], source: str) -> None:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
 
 
+def _typed(name: str, kind: str) -> Column:
+    """A text column read as ``kind``; whole numbers may have a decimal point."""
+    if kind == "bigint":
+        return F.expr(f"try_cast(CASE WHEN trim({name}) RLIKE '^[+-]?[0-9]+([.]0*)?$' THEN split(trim({name}), '[.]')[0] END AS bigint) AS {name}")
+    return F.expr(f"try_cast({name} AS {kind}) AS {name}")
+
+
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw shop invoice lines with the eight source columns and ``loaded_at``.
 
-    Parquet and CSV (with a header) are accepted. ``loaded_at`` is optional:
-    sources without it (such as exports) get a null load time.
+    Parquet and CSV (with a header) are accepted. CSV columns are found by
+    their names, in any order, and a customer may be written as ``17850.0``; a
+    value that cannot be read is null (``read_text_export`` and its job keep such
+    rows apart instead). ``loaded_at`` is optional: sources without it (such as
+    exports) get a null load time.
     """
     if fmt == "parquet":
         present = spark.read.parquet(path).columns
@@ -39,10 +49,10 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
         schema = LANDED_SCHEMA if "loaded_at" in present else RAW_SCHEMA
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
-        header = spark.read.option("header", True).csv(path).columns
-        _require(RAW_COLUMNS, header, path)
-        schema = LANDED_SCHEMA if "loaded_at" in header else RAW_SCHEMA
-        df = spark.read.option("header", True).option("mode", "PERMISSIVE").schema(schema).csv(path)
+        text = spark.read.option("header", True).csv(path)
+        _require(RAW_COLUMNS, text.columns, path)
+        schema = LANDED_SCHEMA if "loaded_at" in text.columns else RAW_SCHEMA
+        df = text.select(*[_typed(f.name, f.dataType.simpleString()) for f in schema.fields])
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     if "loaded_at" not in df.columns:
@@ -57,7 +67,7 @@ def read_text_export(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
         df = spark.read.schema(TEXT_SCHEMA).parquet(path)
     elif fmt == "csv":
         _require(RAW_COLUMNS, spark.read.option("header", True).csv(path).columns, path)
-        df = spark.read.option("header", True).schema(TEXT_SCHEMA).csv(path)
+        df = spark.read.option("header", True).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     return df.select(*RAW_COLUMNS)
