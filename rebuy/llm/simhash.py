@@ -66,9 +66,10 @@ def add_fingerprints(docs: DataFrame, words_per_shingle: int = SHINGLE_WORDS) ->
 def covering_masks(radius: int, bits: int = BITS, kept: int = 0) -> list[int]:
     """Masks of which at least one hides any ``radius`` bits, as signed longs.
 
-    Bits set in ``kept`` are already known to agree: every mask keeps them, and
-    the vectors are dealt out over the others alone.
+    Bits set in ``kept``, itself signed or not, are already known to agree: every
+    mask keeps them, and the vectors are dealt out over the others alone.
     """
+    kept %= 1 << 64
     vectors = 2 ** (radius + 1) - 1
     free = [i for i in range(bits) if not kept >> i & 1]
     masks = []

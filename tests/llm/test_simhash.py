@@ -78,6 +78,16 @@ def test_large_buckets_are_split_without_losing_links(spark):
     assert {roots[p] for p in far} == {min(far)}
 
 
+def test_large_buckets_that_agree_on_the_highest_bit(spark):
+    mask = next(m for m in covering_masks(3) if m < 0)
+    hidden = [i for i in range(64) if not mask >> i & 1][:13]
+    crowd = {sum(1 << bit for n, bit in enumerate(hidden) if i >> n & 1) for i in range(5000)}
+    apart = sum(1 << i for i in range(63) if mask >> i & 1)
+    prints = spark.createDataFrame([(p,) for p in crowd | {apart, apart ^ 7}], "simhash long")
+    roots = {r.node: r.root for r in connected_components(near_links(prints)).collect()}
+    assert roots == {p: 0 for p in crowd} | {p: min(apart, apart ^ 7) for p in (apart, apart ^ 7)}
+
+
 def test_bucket_links_are_few():
     prints = np.array([0, 1, 3, 7, 15, 31, 63, 2**40, -1], dtype=np.int64)
     links = link_bucket(prints, 1)
