@@ -96,7 +96,8 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     if not sizes:
         return LanguageModel([], np.ones((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
     counts = F.broadcast(docs.sparkSession.createDataFrame(list(sizes.items()), "lang string, lang_size long"))
-    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 40)) * F.col("lang_size")
+    # Decimals hold the product exactly for a language of any size.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 40)).cast("decimal(13,0)") * F.col("lang_size").cast("decimal(19,0)")
     keyed = labelled.select("doc_id", "text", "lang").join(counts, "lang").withColumn("draw", draw)
     drawn = keyed.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
 

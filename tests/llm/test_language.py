@@ -31,6 +31,13 @@ def test_odd_rows_get_a_defined_result(spark):
     assert found[2].score == 0.0 and 0.5 < found[5].score <= 1.0
 
 
+def test_languages_of_many_documents_share_the_sample(spark):
+    many = spark.range(9_000_000).selectExpr("id AS doc_id", "'the cat and the dog' AS text", "'en' AS lang")
+    few = spark.range(-50, 0).selectExpr("id AS doc_id", "'der hund und die katze' AS text", "'de' AS lang")
+    model = fit(many.unionByName(few), sample=80)
+    assert model.languages == ["de", "en"]
+
+
 @pytest.mark.parametrize("labels", [[], ["en"]])
 def test_few_or_no_languages(spark, labels):
     docs = spark.createDataFrame([(i, "some text", l, "s", 9, "x") for i, l in enumerate(labels)], SCHEMA)
