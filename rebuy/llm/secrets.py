@@ -3,10 +3,11 @@ r"""Credentials in text, told from copied examples by who holds them.
 Patterns find the certain kinds (``BASE_KINDS``) and, as kind ``owned``, long
 mixed strings that only look like a credential. A real credential lives with
 one owner, while an example from a manual is copied far and wide. So every
-candidate is hashed, and the distinct repositories and owners of each hash are
-counted over the whole corpus. Candidates of one owner in a few repositories
-count as live; ``owned`` ones are reported only then. The certain kinds are
-always reported, whatever their owners.
+candidate is hashed, and the distinct owners of each hash are counted over the
+whole corpus. Candidates of one owner count as live, however often that owner
+repeats them; ``owned`` ones are reported only then. Where the documents name
+their repositories, a live candidate must also be in only a few of those. The
+certain kinds are always reported, whatever their owners.
 
 Offsets count code points, and ends are exclusive. The text is split by each
 pattern, and running sums over the lengths of gaps and matches give every
@@ -52,11 +53,12 @@ def _matches(number: int, pattern: str, group: int) -> Column:
     )
 
 
-def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "source", max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
+def find_secrets(docs: DataFrame, repository: str | None = None, owner: str = "source", max_repositories: int = MAX_REPOSITORIES) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_hash`` and its sorted ``spans``.
 
     A span has ``start``, ``kind`` (its number in ``KINDS``), ``end``, ``clear``
     (the end of the spans before it), ``repositories``, ``owners`` and ``live``.
+    Without a column ``repository``, all that an owner has is one repository.
     A null text is read as empty; a null owner or repository counts as one of
     its own. A text without secrets has an empty array.
     """
@@ -64,7 +66,7 @@ def find_secrets(docs: DataFrame, repository: str = "doc_id", owner: str = "sour
         docs.select(
             "doc_id",
             F.coalesce("text", F.lit("")).alias("text"),
-            F.xxhash64(F.col(repository).isNull(), repository).alias("repository"),
+            (F.xxhash64(F.col(repository).isNull(), repository) if repository else F.lit(0).cast("long")).alias("repository"),
             F.xxhash64(F.col(owner).isNull(), owner).alias("owner"),
         ).select(F.monotonically_increasing_id().alias("row"), "doc_id", "repository", "owner", F.xxhash64("text").alias("text_hash"), F.concat(*[_matches(n, k[1], k[2]) for n, k in enumerate(KINDS)]).alias("matches"))
     )

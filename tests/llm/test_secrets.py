@@ -58,6 +58,15 @@ def test_widely_copied_candidates_are_not_reported(spark):
     assert found == {**{i: "" for i in range(5)}, 9: f"owned:4:{4 + len(own)}"}
 
 
+def test_repeated_use_by_one_owner_stays_live(spark):
+    own = "sk-9f8Zq7Lm2Xw4Tn6Rb1"
+    rows = [(i, f"use {own} here", "en", "owner", 1, 1) for i in range(6)] + [(i, f"copy {own} copy", "en", "owner", 1, 1) for i in range(6, 9)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.live for r in find_secrets(docs).select(F.inline("spans")).collect()} == {True}
+    assert {r.text for r in mask_secrets(spark, docs, "").collect()} == {"use [SECRET] here", "copy [SECRET] copy"}
+    assert find_secrets(docs, repository="doc_id").where(F.size("spans") > 0).count() == 0
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     key = "deadbeef" * 5
     rows = [(1, f"é secret={key} end", "en", "s", 0, 1), (2, "clean", "en", "s", 5, 1), (None, None, None, None, None, None), (3, f"{key}", "en", "s", 0, 1), (3, f"{key}", "en", "s", 0, 1)]
