@@ -49,12 +49,11 @@ def terms_of(text: str) -> list[bytes]:
 def _counted(batches, key_columns: list[str], words_of, rows_of):
     """Count words by key over whole partitions; ``rows_of`` turns them into rows whenever many are held."""
     counts: dict = defaultdict(Counter)
-    for batch in chain(batches, [None]):
-        for *key, text in [] if batch is None else batch[[*key_columns, "text"]].itertuples(index=False):
-            counts[tuple(key)].update(words_of(text))
-            if len(counts[tuple(key)]) > HELD_WORDS:
-                yield rows_of({tuple(key): counts.pop(tuple(key))})
-        if batch is None or sum(map(len, counts.values())) > HELD_WORDS:
+    texts = (row for batch in batches for row in batch[[*key_columns, "text"]].itertuples(index=False))
+    for number, row in enumerate(chain(texts, [None])):
+        if row is not None:
+            counts[tuple(row[:-1])].update(words_of(row[-1]))
+        if row is None or number % 64 == 0 and sum(map(len, counts.values())) > HELD_WORDS:
             rows = rows_of(counts)
             counts.clear()
             if len(rows):
