@@ -1,6 +1,7 @@
 """Command line: list the queries or run one over a folder of source tables.
 
     python -m rebuy list
+    python -m rebuy rebuild /data/retail --tables /shared/tables --force
     python -m rebuy run segment_repeat_rate /data/retail --out /data/reports/segments --format csv
 """
 
@@ -11,7 +12,9 @@ import inspect
 import sys
 
 from rebuy.plans import queries
+from rebuy.plans.rebuild import build_tables, rebuild_report
 from rebuy.session import build_session
+from rebuy.sources.invoices import read_invoice_lines, table_path
 
 
 def registry() -> dict:
@@ -34,8 +37,13 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("folder", help="folder holding invoice_lines.parquet and the other source tables")
     run.add_argument("--out", help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    run.add_argument("--master", default=None)
-    run.add_argument("--checkpoint-dir", default=None, help="shared folder, used when the cluster names none")
+    rebuild = sub.add_parser("rebuild", help="build the clean table and the panel, and tell what changed if forced")
+    rebuild.add_argument("folder", help="folder holding invoice_lines.parquet")
+    rebuild.add_argument("--tables", required=True, help="shared folder that keeps both tables")
+    rebuild.add_argument("--force", action="store_true", help="replace both tables although they exist")
+    for command in (run, rebuild):
+        command.add_argument("--master", default=None)
+        command.add_argument("--checkpoint-dir", default=None, help="shared folder, used when the cluster names none")
     args = parser.parse_args(argv)
 
     found = registry()
@@ -43,6 +51,15 @@ def main(argv: list[str] | None = None) -> int:
         for name, fn in found.items():
             print(f"{name:32s} {(inspect.getdoc(fn) or '').splitlines()[0] if inspect.getdoc(fn) else ''}")
         return 0
+    if args.command == "rebuild":
+        spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
+        raw = read_invoice_lines(spark, table_path(args.folder, "invoice_lines"))
+        if args.force:
+            rebuild_report(spark, raw, args.tables).orderBy("Cutoff_Date").show(1000, truncate=False)
+        else:
+            tables = build_tables(spark, raw, args.tables)
+            print(f"clean lines: {tables.clean.path}\npanel: {tables.panel.path}")
+        return 0
     if args.query not in found:
         print(f"unknown query {args.query!r}; see `python -m rebuy list`", file=sys.stderr)
         return 2

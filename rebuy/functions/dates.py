@@ -25,6 +25,15 @@ def whole_days(start: Column, end: Column) -> Column:
     return F.timestamp_diff("DAY", start, end)
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00 to a naive timestamp, whatever the session's time zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), ts)
+
+
+def from_epoch_micros(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
 def ntz_literal(ts) -> Column:
     """A naive timestamp literal, independent of the Python process's time zone."""
     return F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -24,6 +24,12 @@ def ratio(num: Column, den: Column) -> Column:
     return F.when(den != 0, num.cast("double") / den.cast("double")).otherwise(F.lit(0.0))
 
 
+def differs(x: Column, y: Column, tolerance: float = 1e-9) -> Column:
+    """Whether two numbers differ by more than ``tolerance`` times the larger absolute value."""
+    x, y = x.cast("double"), y.cast("double")
+    return F.abs(x - y) > tolerance * F.greatest(F.abs(x), F.abs(y))
+
+
 def f1_positive(tp: Column, fp: Column, fn: Column) -> Column:
     return ratio(2 * tp, 2 * tp + fp + fn)
 

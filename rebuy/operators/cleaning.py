@@ -173,7 +173,6 @@ _INTEGER = r"^[+-]?[0-9]+$"
 _DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 _WHOLE_NUMBER = r"^[+-]?[0-9]+(\.0*)?$"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def _missing_text(value: Column) -> Column:
@@ -194,7 +193,7 @@ def parse_text_lines(text: DataFrame) -> DataFrame:
     qty_value = F.when(qty.rlike(_INTEGER), F.expr("try_cast(q_text as bigint)"))
     ts_value = F.when(
         when_text.rlike(_TIMESTAMP),
-        F.try_to_timestamp(F.col("d_text"), F.lit(_TIMESTAMP_FORMAT)).cast("timestamp_ntz"),
+        F.expr("try_cast(d_text AS timestamp_ntz)"),
     )
     price_value = F.when(price.rlike(_DECIMAL), F.expr("try_cast(p_text as double)"))
     customer_value = F.when(

@@ -7,7 +7,7 @@ or per-score tables with map-side aggregation before anything is ordered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.metrics import (
@@ -61,6 +61,67 @@ def roc_auc(df: DataFrame, group_cols: list[str], label: str = "Target", score:
     )
 
 
+def auc_difference(scored: DataFrame) -> DataFrame:
+    """Difference in AUC between every two models at each score date, with its standard error.
+
+    A customer's placement under a model is the share of the other class that the
+    model puts on the right side, ties counting one half. Only customers whom both
+    models scored take part. Placements depend on score and class alone, so they
+    are worked out once per distinct score and then joined to the customers.
+    """
+    scores = scored.select("Cutoff_Date", "CustomerID", "Model", "Purchase_Probability", "Target")
+    a = scores.withColumnsRenamed({"Model": "Model_A", "Purchase_Probability": "score_A"})
+    b = scores.drop("Target").withColumnsRenamed({"Model": "Model_B", "Purchase_Probability": "score_B"})
+    pair = ["Cutoff_Date", "Model_A", "Model_B"]
+    # One row per customer and pair of models, of which there are few.
+    both = a.join(b, ["Cutoff_Date", "CustomerID"]).where("Model_A < Model_B").select(*pair, "Target", "score_A", "score_B")
+    both = both.groupBy(*pair, "Target", "score_A", "score_B").agg(F.count(F.lit(1)).alias("rows"))
+
+    positive = F.col("Target") == 1
+    classes = both.groupBy(*pair).agg(F.sum(F.when(positive, F.col("rows")).otherwise(0)).alias("P"), F.sum(F.when(~positive, F.col("rows")).otherwise(0)).alias("N"))
+    placed = both.join(classes, pair)
+    for side in ("A", "B"):
+        score = f"score_{side}"
+        per_score = both.groupBy(*pair, score).agg(
+            F.sum(F.when(positive, F.col("rows")).otherwise(0)).alias("pos"), F.sum(F.when(~positive, F.col("rows")).otherwise(0)).alias("neg")
+        )
+        ranks = running_totals(per_score, pair, [score], ["pos", "neg"]).select(
+            *pair,
+            score,
+            (F.col("cum_neg") - F.col("neg") / 2).alias(f"negatives_below_{side}"),
+            (F.col("cum_pos") - F.col("pos") / 2).alias(f"positives_below_{side}"),
+        )
+        placed = placed.join(ranks, [*pair, score])
+        right = F.when(positive, F.col(f"negatives_below_{side}") / F.nullif("N", F.lit(0)))
+        placed = placed.withColumn(f"place_{side}", right.otherwise(1 - F.col(f"positives_below_{side}") / F.nullif("P", F.lit(0))))
+
+    d, rows = F.col("place_A") - F.col("place_B"), F.col("rows")
+
+    def of(label: Column, value: Column) -> Column:
+        return F.sum(F.when(label, value * rows))
+
+    sums = placed.groupBy(*pair, "P", "N").agg(
+        (of(positive, F.col("place_A")) / F.nullif("P", F.lit(0))).alias("AUC_A"),
+        (of(positive, F.col("place_B")) / F.nullif("P", F.lit(0))).alias("AUC_B"),
+        *[of(label, v).alias(name) for label, name_of in ((positive, "pos"), (~positive, "neg")) for v, name in ((d, f"d_{name_of}"), (d * d, f"dd_{name_of}"))],
+    )
+
+    def variance_of_mean(name: str, size: str) -> Column:
+        k = F.col(size)
+        spread = F.greatest(F.col(f"dd_{name}") - F.col(f"d_{name}") * F.col(f"d_{name}") / k, F.lit(0.0))
+        return F.when(k >= 2, spread / (k - 1) / k)
+
+    return sums.select(
+        *pair,
+        F.col("P").cast("bigint").alias("Positives"),
+        F.col("N").cast("bigint").alias("Negatives"),
+        "AUC_A",
+        "AUC_B",
+        (F.col("AUC_A") - F.col("AUC_B")).alias("Difference"),
+        F.sqrt(variance_of_mean("pos", "P") + variance_of_mean("neg", "N")).alias("Std_Error"),
+    )
+
+
 def threshold_counts(
     df: DataFrame, group_cols: list[str], label: str = "Target", score: str = "Purchase_Probability"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ defaults:
   no per-bootstrap re-weighting, so the weights are balanced over the
   training rows.
 * ``Gradient Boosting``: 250 rounds of log-loss boosting with learning rate
-  0.04, depth 3, 85% of rows per round and 85% of inputs per tree, seed 42.
+  0.04, depth 3, 85% of rows per round and 85% of inputs per node, seed 42.
 
 Standardisation is part of the fitted pipeline (a SQL transformer holding
 the training means and deviations), so a saved pipeline scores new rows
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -43,6 +43,7 @@ class ModelSettings:
     boosted_depth: int = 3
     boosted_subsample: float = 0.85
     boosted_feature_share: str = "0.85"
+    logistic_penalty: float = 1.0
     logistic_max_iter: int = 1000
     logistic_tol: float = 1e-12
     seed: int = 42
@@ -94,7 +95,7 @@ def estimator(name: str, weight_sum: float, settings: ModelSettings = DEFAULT_SE
             weightCol="w",
             maxIter=settings.logistic_max_iter,
             tol=settings.logistic_tol,
-            regParam=1.0 / weight_sum,
+            regParam=settings.logistic_penalty / weight_sum,
             elasticNetParam=0.0,
             standardization=False,
             fitIntercept=True,
@@ -131,8 +132,15 @@ def fit_model(
     settings: ModelSettings = DEFAULT_SETTINGS,
     features: list[str] = MODEL_FEATURES,
 ) -> tuple[PipelineModel, dict[str, tuple[float, float]]]:
-    """Fit one model on panel rows; returns the pipeline and its scaler statistics."""
-    weighted, weight_sum = class_weight_column(train)
+    """Fit one model on panel rows; returns the pipeline and its scaler statistics.
+
+    A fit passes over its rows hundreds of times, so the assembled inputs are
+    checkpointed first: Spark then sends tasks without the plan behind them.
+    Rows are dealt and sorted by their values, which makes samples repeatable,
+    and adaptive execution sizes the partitions to the data.
+    """
+    columns = ["Target", *features]
+    weighted, weight_sum = class_weight_column(train.select(*columns).repartition(*columns).sortWithinPartitions(*columns))
     stages = []
     stats = scaler_stats(train, features) if SCALED[name] else {f: (0.0, 1.0) for f in features}
     if SCALED[name]:
@@ -141,8 +149,9 @@ def fit_model(
     else:
         inputs = list(features)
     stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error"))
-    stages.append(estimator(name, weight_sum, settings))
-    return Pipeline(stages=stages).fit(weighted), stats
+    inputs_of = PipelineModel(stages)
+    prepared = inputs_of.transform(weighted).select("features", "Target", "w").checkpoint(eager=True)
+    return PipelineModel([*stages, estimator(name, weight_sum, settings).fit(prepared)]), stats
 
 
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:

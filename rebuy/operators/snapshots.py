@@ -52,8 +52,9 @@ def windowed_lines(
     cutoffs: list[dt.date],
     lookback_days: int = LOOKBACK_DAYS,
     horizon_days: int = HORIZON_DAYS,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Clean lines paired with cutoffs, with purchase, label and age columns.
+    """Clean lines paired with cutoffs, with purchase, label and age columns and those in ``keep``.
 
     Money is carried as exact whole ten-thousandths in ``long`` columns
     (``spend_units`` and ``gross_units``, the line's total and gross spend
@@ -75,6 +76,7 @@ def windowed_lines(
         (qty * price).alias("spend_units"),
         F.when(F.col("Is_Return") == 0, F.abs(qty) * price).otherwise(F.lit(0).cast("long")).alias("gross_units"),
         "Gross_Quantity",
+        *keep,
     )
     lines = lines.withColumn("buys", is_purchase(F.col("Quantity"), F.col("Is_Return"))).withColumn(
         "repeats", is_label_line(F.col("InvoiceNo"), F.col("Quantity"))
@@ -91,7 +93,9 @@ def windowed_lines(
     )
 
 
-def invoice_facts(windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING_DAYS) -> DataFrame:
+def invoice_facts(
+    windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING_DAYS, keys: list[str] = KEYS
+) -> DataFrame:
     """One row per (customer, cutoff, invoice) seen in either window."""
     p = F.col("purchase")
     obs = F.col("in_obs")
@@ -111,7 +115,7 @@ def invoice_facts(windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING
         recent = p & (F.col("age") <= n)
         aggs.append(F.bool_or(recent).alias(f"recent_{n}"))
         aggs.append(F.sum(F.when(recent, F.col("spend_units"))).alias(f"recent_spend_{n}"))
-    return windowed.groupBy(*KEYS, "InvoiceNo").agg(*aggs)
+    return windowed.groupBy(*keys, "InvoiceNo").agg(*aggs)
 
 
 def purchase_gaps(invoices: DataFrame) -> DataFrame:
@@ -158,7 +162,17 @@ def snapshot_facts(
     ``Last_Purchase_Date`` and ``First_Label_Time`` (null without a label).
     """
     windowed = windowed_lines(clean, cutoffs, lookback_days, horizon_days)
-    invoices = invoice_facts(windowed, trailing_days)
+    return facts_of_windows(windowed, KEYS, lookback_days, trailing_days)
+
+
+def facts_of_windows(
+    windowed: DataFrame,
+    keys: list[str],
+    lookback_days: int = LOOKBACK_DAYS,
+    trailing_days: tuple[int, ...] = TRAILING_DAYS,
+) -> DataFrame:
+    """Snapshot columns of lines already paired with cutoffs, one row per ``keys`` (customer and cutoff at least)."""
+    invoices = invoice_facts(windowed, trailing_days, keys)
 
     # Second level: invoices sharing a purchase time (non-purchase invoices
     # share the null time). Its rows per customer and cutoff are bounded by the
@@ -178,8 +192,8 @@ def snapshot_facts(
     for n in trailing_days:
         sums.append(F.count_if(f"recent_{n}").alias(f"recent_{n}"))
         sums.append(F.sum(f"recent_spend_{n}").alias(f"spend_{n}"))
-    by_time = invoices.groupBy(*KEYS, "purchase_time").agg(*sums)
-    order = Window.partitionBy(*KEYS).orderBy("purchase_time")
+    by_time = invoices.groupBy(*keys, "purchase_time").agg(*sums)
+    order = Window.partitionBy(*keys).orderBy("purchase_time")
     by_time = by_time.withColumn(
         "gap",
         F.when(
@@ -208,17 +222,17 @@ def snapshot_facts(
     for n in trailing_days:
         aggs.append(F.sum(f"recent_{n}").alias(f"Freq_Last_{n}D"))
         aggs.append(F.sum(f"spend_{n}").alias(f"spend_{n}"))
-    customers = by_time.groupBy(*KEYS).agg(*aggs).where(F.col("Lines") > 0)
+    customers = by_time.groupBy(*keys).agg(*aggs).where(F.col("Lines") > 0)
 
     products = (
         windowed.where("purchase")
-        .select(*KEYS, "StockCode")
+        .select(*keys, "StockCode")
         .distinct()
-        .groupBy(*KEYS)
+        .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("Unique_Products"))
     )
 
-    facts = customers.join(products, KEYS, "left")
+    facts = customers.join(products, keys, "left")
 
     c_ts = midnight(F.col("Cutoff_Date"))
     window_start = plus_days(c_ts, -lookback_days)
@@ -238,8 +252,7 @@ def snapshot_facts(
     unique_products = F.coalesce(F.col("Unique_Products"), F.lit(0)).cast("bigint")
 
     out = facts.select(
-        "CustomerID",
-        "Cutoff_Date",
+        *keys,
         F.month("Cutoff_Date").cast("int").alias("Cutoff_Month"),
         recency.alias("Recency"),
         F.col("Frequency").cast("bigint").alias("Frequency"),

@@ -17,6 +17,7 @@ from rebuy.operators.cleaning import clean_lines, parse_text_lines, quarantined_
 from rebuy.operators.snapshots import snapshot_facts
 from rebuy.plans.workspace import publish, table_exists
 from rebuy.schema import HORIZON_DAYS, LOOKBACK_DAYS, PANEL_COLUMNS
+from rebuy.sources.csv_files import read_invoice_files
 from rebuy.sources.invoices import read_invoice_lines, read_text_export
 
 SNAPSHOT_EXTRA = ["First_Purchase_Date", "Last_Purchase_Date", "First_Label_Time"]
@@ -84,6 +85,24 @@ def text_ingest_job(
     return spark.read.parquet(typed_path)
 
 
+def csv_import_job(
+    spark: SparkSession, paths: list[str], clean_path: str, quarantine_path: str, force: bool = False
+) -> DataFrame:
+    """Read headered invoice files, set rows that do not parse aside, and write one clean table.
+
+    The quarantine table keeps a bad row's original text and the names of the
+    columns that failed. Empty codes, descriptions and countries become ``nan``.
+    Existing tables are reused unless ``force``.
+    """
+    if force or not (table_exists(spark, clean_path) and table_exists(spark, quarantine_path)):
+        parsed = parse_text_lines(read_invoice_files(spark, paths))
+        write_table(quarantined_text_lines(parsed), quarantine_path, replace=force)
+        texts = {c: F.coalesce(F.nullif(c, F.lit("")), F.lit("nan")) for c in ("InvoiceNo", "StockCode", "Description", "Country")}
+        lines = clean_lines(typed_text_lines(parsed).withColumns(texts))
+        write_table(lines.drop("loaded_at"), clean_path, replace=force)
+    return spark.read.parquet(clean_path)
+
+
 def snapshot_job(
     spark: SparkSession,
     clean_path: str,

@@ -13,18 +13,20 @@ import datetime as dt
 import hashlib
 import re
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.operators import folds as fold_ops
-from rebuy.operators.metrics import best_threshold
+from rebuy.operators.metrics import best_threshold, classification_report, roc_auc
 from rebuy.operators.models import DEFAULT_SETTINGS, ModelSettings, coefficients, fit_model, score
 from rebuy.operators.scores import evaluate_at_thresholds, model_leaderboard
 from rebuy.plans.jobs import write_table
-from rebuy.plans.workspace import table_exists
-from rebuy.schema import FOLD_METRIC_COLUMNS, LOGISTIC, MODEL_FEATURES, MODELS, PREDICTION_COLUMNS
+from rebuy.plans.workspace import mark_finished, publish, table_exists
+from rebuy.schema import BOOSTED, FOLD_METRIC_COLUMNS, FOREST, HORIZON_DAYS, LOGISTIC, MODEL_FEATURES, MODELS, PREDICTION_COLUMNS
 
 KEYS = ["CustomerID", "Cutoff_Date"]
 FIT_PARALLELISM_KEY = "rebuy.fit.parallelism"
@@ -49,17 +51,6 @@ def _model_rows(panel: DataFrame) -> DataFrame:
     return panel.select(*KEYS, "Target", *MODEL_FEATURES)
 
 
-# Rows of 16 numeric columns per training partition; iterative fits run one
-# job per round or level, so tiny folds should not be split into many tasks.
-ROWS_PER_FIT_PARTITION = 500_000
-
-
-def fit_partitions(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Merge partitions (without a shuffle) down to what the row count needs."""
-    wanted = max(1, -(-n_rows // ROWS_PER_FIT_PARTITION))
-    return rows.coalesce(wanted) if rows.rdd.getNumPartitions() > wanted else rows
-
-
 def train_threshold(scored: DataFrame) -> tuple[float, float]:
     """Best grid threshold on a model's own training scores (one small row)."""
     r = best_threshold(scored.withColumn("_all", F.lit(1)), ["_all"]).collect()[0]
@@ -72,22 +63,24 @@ def fit_prefix(
     """The model trained on ``train_dates``, with its size and tuned threshold.
 
     Saved under its training dates, so every fold and backtest that trains on
-    the same dates shares one fit. A fit counts as finished once its last file,
-    the table of its threshold, is in place.
+    the same dates shares one fit. Model and size are saved to a private folder
+    first and moved into place together.
     """
     digest = hashlib.sha1(",".join(d.isoformat() for d in sorted(train_dates)).encode()).hexdigest()[:12]
     path = f"{fits_dir}/{_slug(name)}/{digest}"
-    if table_exists(spark, f"{path}/fit"):
-        return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/fit").first().asDict()
-    train = _model_rows(panel).where(F.col("Cutoff_Date").isin(train_dates))
-    n_train = train.count()
-    train = fit_partitions(train, n_train)
-    model, _ = fit_model(name, train, settings)
-    threshold, train_f1 = train_threshold(score(model, train))
-    model.write().overwrite().save(f"{path}/pipeline")
-    fit = {"Train_Customers": n_train, "Train_Selected_Threshold": threshold, "Train_Macro_F1_At_Threshold": train_f1}
-    write_table(spark.createDataFrame([fit], FIT_DDL).coalesce(1), f"{path}/fit")
-    return model, fit
+    if not table_exists(spark, path):
+        train = _model_rows(panel).where(F.col("Cutoff_Date").isin(train_dates))
+        model, _ = fit_model(name, train, settings)
+        threshold, train_f1 = train_threshold(score(model, train))
+        fit = {"Train_Customers": train.count(), "Train_Selected_Threshold": threshold, "Train_Macro_F1_At_Threshold": train_f1}
+
+        def save(target: str) -> None:
+            spark.createDataFrame([fit], FIT_DDL).coalesce(1).write.parquet(f"{target}/fit")
+            model.write().save(f"{target}/pipeline")
+            mark_finished(spark, target)
+
+        publish(spark, save, path)
+    return PipelineModel.load(f"{path}/pipeline"), spark.read.parquet(f"{path}/fit").first().asDict()
 
 
 FIT_DDL = "Train_Customers bigint, Train_Selected_Threshold double, Train_Macro_F1_At_Threshold double"
@@ -158,8 +151,12 @@ def backtest(
         raise ValueError("no walk-forward fold has training dates")
     if parallelism is None:
         parallelism = int(spark.conf.get(FIT_PARALLELISM_KEY, str(DEFAULT_FIT_PARALLELISM)))
+    shared_fits = fits_dir or f"{out_dir}/fits"
+    # Purged folds can share their training dates; each set is fitted once, the largest ones first.
+    fits = sorted({(name, tuple(trains)) for name, _, trains in tasks}, key=lambda f: (f[0] != BOOSTED, -len(f[1])))
     with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-        infos = list(pool.map(lambda t: run_fold(spark, panel, t[0], t[1], t[2], out_dir, settings, fits_dir), tasks))
+        list(pool.map(lambda f: fit_prefix(spark, panel, f[0], list(f[1]), shared_fits, settings), fits))
+        infos = list(pool.map(lambda t: run_fold(spark, panel, t[0], t[1], t[2], out_dir, settings, shared_fits), tasks))
     paths = [f"{out_dir}/{_slug(n)}/{t.isoformat()}" for n, t, _ in tasks]
     predictions = spark.read.parquet(*paths).select(*PREDICTION_COLUMNS)
     info = spark.createDataFrame(infos, FOLD_INFO_DDL)
@@ -192,7 +189,6 @@ def refit_and_save(
 ) -> DataFrame:
     """Refit a model on every panel row and save pipeline, scaler and threshold together."""
     rows = _model_rows(panel)
-    rows = fit_partitions(rows, rows.count())
     model, stats = fit_model(name, rows, settings)
     threshold, _ = train_threshold(score(model, rows))
     model.write().overwrite().save(f"{model_dir}/pipeline")
@@ -230,15 +226,82 @@ def score_with_saved(spark: SparkSession, model_dir: str, snapshot: DataFrame) -
     )
 
 
-def logistic_fold_coefficients(
-    panel: DataFrame, test_date: dt.date | None = None, settings: ModelSettings = DEFAULT_SETTINGS
-) -> list[tuple[str, float]]:
-    """Coefficients of the class-balanced logistic model of one fold."""
+def _latest_logistic(panel: DataFrame, settings: ModelSettings) -> tuple[dt.date, PipelineModel, dict]:
+    """The last test date, and the logistic model of its fold with its scaler statistics."""
     plan = dict(fold_plan(panel))
-    test_date = test_date or max(plan)
-    train = _model_rows(panel).where(F.col("Cutoff_Date").isin(plan[test_date]))
-    model, _ = fit_model(LOGISTIC, train, settings)
-    return coefficients(model)
+    latest = max(plan)
+    train = _model_rows(panel).where(F.col("Cutoff_Date").isin(plan[latest]))
+    return latest, *fit_model(LOGISTIC, train, settings)
+
+
+def logistic_fold_coefficients(panel: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> list[tuple[str, float]]:
+    """Coefficients of the class-balanced logistic model of the latest fold."""
+    return coefficients(_latest_logistic(panel, settings)[1])
+
+
+def score_reasons(panel: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What each input adds to a customer's logistic score at the latest date, largest effect first.
+
+    The fifteen contributions are ranked inside their row, so nothing is shuffled.
+    """
+    latest, model, stats = _latest_logistic(panel, settings)
+    effects = dict(coefficients(model))
+    reasons = []
+    for place, f in enumerate(MODEL_FEATURES):
+        mean, spread = stats[f]
+        value = F.col(f).cast("double")
+        effect = (value - mean) / spread * effects[f]
+        reasons.append(F.struct((-F.abs(effect)).alias("order"), F.lit(place).alias("place"), F.lit(f).alias("Feature"), value.alias("Value"), effect.alias("Contribution")))
+    rows = panel.where(F.col("Cutoff_Date") == F.lit(latest)).select(*KEYS, F.array_sort(F.array(*reasons)).alias("reasons"))
+    log_odds = F.aggregate("reasons", F.lit(effects["intercept"]), lambda total, r: total + r["Contribution"])
+    rows = rows.select(*KEYS, (1 / (1 + F.exp(-log_odds))).alias("p"), F.posexplode("reasons").alias("rank", "r"))
+    return rows.select(*KEYS, "r.Feature", "r.Value", "r.Contribution", (F.col("rank") + 1).cast("int").alias("Reason_Rank"), F.col("p").alias("Purchase_Probability"))
+
+
+# Per model, the setting that tuning changes and its values.
+TUNED_SETTINGS = {
+    LOGISTIC: ("logistic_penalty", (0.1, 1.0, 10.0)),
+    FOREST: ("forest_depth", (4, 8, 12)),
+    BOOSTED: ("boosted_depth", (2, 3, 5)),
+}
+
+
+def tune_models(
+    spark: SparkSession, panel: DataFrame, scores_path: str, settings: ModelSettings = DEFAULT_SETTINGS, purge_days: int = HORIZON_DAYS
+) -> DataFrame:
+    """Quality of every setting on the latest date, trained on dates whose labels end before it.
+
+    All fits share one kept copy of the rows and run side by side; their scores are
+    written to ``scores_path`` and evaluated together.
+    """
+    latest, trains = fold_plan(panel, purge_days)[-1]
+    last_date = panel.agg(F.max("Cutoff_Date")).first()[0]
+    if latest != last_date:
+        raise ValueError(f"no training date lies {purge_days} days or more before {last_date}")
+    rows = _model_rows(panel).where(F.col("Cutoff_Date").isin([*trains, latest])).persist()
+    is_test = F.col("Cutoff_Date") == F.lit(latest)
+
+    def scored(candidate: tuple[str, float]) -> DataFrame:
+        name, value = candidate
+        model, _ = fit_model(name, rows.where(~is_test), replace(settings, **{TUNED_SETTINGS[name][0]: value}))
+        labels = F.lit(name).alias("Model"), F.lit(float(value)).alias("Setting"), is_test.alias("is_test")
+        return score(model, rows).select(*labels, "CustomerID", "Target", "Purchase_Probability")
+
+    # The deepest boosted trees take longest, so they start first.
+    candidates = [(name, value) for name, (_, values) in reversed(TUNED_SETTINGS.items()) for value in reversed(values)]
+    with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+        write_table(reduce(DataFrame.unionByName, pool.map(scored, candidates)), scores_path)
+    rows.unpersist()
+
+    keys = ["Model", "Setting"]
+    scores = spark.read.parquet(scores_path)
+    train, test = scores.where("NOT is_test"), scores.where("is_test")
+    predicted = test.join(best_threshold(train, keys), keys).withColumn("Prediction", (F.col("Purchase_Probability") >= F.col("Selected_Threshold")).cast("int"))
+    quality = classification_report(predicted, keys).select(*keys, F.col("Customers").alias("Test_Rows"), "Macro_F1")
+    sizes = train.groupBy(*keys).agg(F.count(F.lit(1)).alias("Train_Rows"))
+    table = quality.join(sizes, keys).join(roc_auc(test, keys).select(*keys, "AUC"), keys)
+    best = Window.partitionBy("Model").orderBy(F.desc("Macro_F1"), "Setting")
+    return table.select(*keys, "Train_Rows", "Test_Rows", "AUC", "Macro_F1", (F.row_number().over(best) == 1).cast("int").alias("Best"))
 
 
 def leaderboard_of(fold_table: DataFrame) -> DataFrame:

@@ -15,14 +15,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.operators import approx, cleaning, folds, metrics, returns, rules, scores, segments, snapshots
+from rebuy.operators import approx, campaigns, cleaning, drift, folds, metrics, returns, rules, scores, segments, snapshots
 from rebuy.operators.calendar import collect_cutoffs, cutoff_calendar as calendar_of, cutoff_frame
 from rebuy.operators.models import feature_importance as model_importance
 from rebuy.plans import incremental, jobs, modelling
 from rebuy.plans.workspace import Workspace, table_exists
 from rebuy.schema import BOOSTED, FOREST, LOGISTIC, MODEL_FEATURES, MODELS
 from rebuy.sources.reports import write_csv_report
-from rebuy.streaming import activity
+from rebuy.streaming import activity, outcomes
 from rebuy.sources.invoices import read_invoice_lines, read_model_scores, read_text_export, table_path
 
 
@@ -222,8 +222,8 @@ def invoice_timeline(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Days between consecutive purchase invoices within each snapshot window."""
-    inputs = Inputs(spark, folder)
-    return snapshots.window_purchase_gaps(inputs.clean(), inputs.cutoffs())
+    clean = Inputs(spark, folder).clean()
+    return snapshots.window_purchase_gaps(clean, collect_cutoffs(calendar_of(clean)))
 
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,8 +253,8 @@ def approx_feature_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct purchased products and buyers in each cutoff's window."""
-    inputs = Inputs(spark, folder)
-    return approx.window_distinct_counts(inputs.clean(), inputs.cutoffs())
+    clean = Inputs(spark, folder).clean()
+    return approx.window_distinct_counts(clean, collect_cutoffs(calendar_of(clean)))
 
 
 # ---------------------------------------------------------------- rules and folds
@@ -488,7 +488,6 @@ def model_holdout_comparison(spark: SparkSession, folder: str) -> DataFrame:
     if not table_exists(spark, path):
         rows = panel.select("CustomerID", "Cutoff_Date", "Target", *MODEL_FEATURES)
         train = rows.where(F.col("Cutoff_Date").isin(train_dates))
-        train = modelling.fit_partitions(train, train.count())
         test = rows.where(F.col("Cutoff_Date") == F.lit(test_date))
 
         def scored(name: str) -> list[DataFrame]:
@@ -550,6 +549,17 @@ def reporting_run(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "Report string, Path string, Rows bigint")
 
 
+def model_tuning(spark: SparkSession, folder: str) -> DataFrame:
+    """Three settings of each model compared on the latest date, without label leakage."""
+    inputs = Inputs(spark, folder)
+    return modelling.tune_models(spark, inputs.panel(), inputs.ws.path("tuning_scores"))
+
+
+def score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """What each input adds to a customer's logistic score at the latest snapshot date."""
+    return modelling.score_reasons(Inputs(spark, folder).panel())
+
+
 # ---------------------------------------------------------------- incremental and streaming
 
 
@@ -596,9 +606,49 @@ def streaming_customer_activity(spark: SparkSession, folder: str) -> DataFrame:
     return activity.customer_activity(spark, state)
 
 
+def streaming_score_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """First repeat purchase after each delivered score, kept by a stream of scores and shop lines."""
+    state = Inputs(spark, folder).ws.path("stream_outcomes")
+    stream = outcomes.start_score_outcomes(spark, table_path(folder, "model_scores"), table_path(folder, "invoice_lines"), state)
+    activity.run_until_caught_up([stream])
+    return outcomes.score_outcomes(spark, state)
+
+
 # ---------------------------------------------------------------- further reports
 
 
+def late_data_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Each snapshot as known on its date against the final one, per model input."""
+    clean = Inputs(spark, folder).clean()
+    return drift.late_data_skew(clean, collect_cutoffs(calendar_of(clean)))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model input at a test date has moved from its training rows."""
+    return drift.feature_drift(Inputs(spark, folder).panel())
+
+
+def model_auc_difference(spark: SparkSession, folder: str) -> DataFrame:
+    """Difference in AUC between delivered models per score date, with its standard error."""
+    return metrics.auc_difference(Inputs(spark, folder).scored())
+
+
+def campaign_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Buyers and spend reached by each contact budget; writes the latest date's contact list."""
+    inputs = Inputs(spark, folder)
+    scored = inputs.scored()
+    best = scores.best_model(scores.model_leaderboard(inputs.score_folds())).first()["Model"]
+    contacts = campaigns.contact_list(scored.where(F.col("Model") == best))
+    latest = scores.latest_date_rows(contacts).select("CustomerID", "Cutoff_Date", "Model", "Purchase_Probability", "Contact_Rank")
+    jobs.write_table(latest, inputs.ws.path("reports", "contact_list"))
+    return campaigns.campaign_reach(contacts, campaigns.spend_after(inputs.clean(), contacts))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by month of first purchase and the share buying in each later month."""
+    return campaigns.cohort_retention(Inputs(spark, folder).clean())
+
+
 def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """Customers moving between lifecycle segments from one cutoff to the next."""
     return segments.segment_transitions(Inputs(spark, folder).panel())

@@ -561,3 +561,112 @@ __all__ = [
     "TRAILING_ACTIVITY_SQL",
     "WALK_FORWARD_FOLDS_SQL",
 ]
+
+COHORT_RETENTION_SQL = f"""
+WITH clean AS ({CLEAN_TRANSACTIONS_SQL}),
+buys AS (SELECT CustomerID, date_trunc('month', InvoiceDate)::DATE AS m, TotalSpend FROM clean WHERE Quantity > 0 AND Is_Return = 0),
+firsts AS (SELECT CustomerID, min(m) AS Cohort_Month FROM buys GROUP BY ALL),
+months AS (SELECT DISTINCT Cohort_Month, unnest(generate_series(0, datediff('month', Cohort_Month, (SELECT max(m) FROM buys))))::INTEGER AS Months_Since FROM firsts)
+SELECT months.Cohort_Month, Months_Since,
+       (SELECT count(*) FROM firsts f WHERE f.Cohort_Month = months.Cohort_Month)::BIGINT AS Cohort_Customers,
+       count(DISTINCT b.CustomerID)::BIGINT AS Active_Customers,
+       count(DISTINCT b.CustomerID) / (SELECT count(*) FROM firsts f WHERE f.Cohort_Month = months.Cohort_Month)::DOUBLE AS Retention,
+       coalesce(sum(b.TotalSpend), 0)::DECIMAL(38,4) AS Spend
+FROM months LEFT JOIN (SELECT * FROM buys JOIN firsts USING (CustomerID)) b
+  ON b.Cohort_Month = months.Cohort_Month AND datediff('month', b.Cohort_Month, b.m) = Months_Since
+GROUP BY months.Cohort_Month, Months_Since
+"""
+
+# Clean lines that make a customer's snapshot at c positive: c < time <= c + 90 days.
+_REPEATS = f"repeats AS (SELECT CustomerID, InvoiceDate, TotalSpend FROM ({CLEAN_TRANSACTIONS_SQL}) WHERE Quantity > 0 AND InvoiceNo NOT LIKE '%C%')"
+_AFTER = "r.InvoiceDate > s.Cutoff_Date::TIMESTAMP AND r.InvoiceDate <= s.Cutoff_Date::TIMESTAMP + INTERVAL 90 DAY"
+
+CAMPAIGN_REACH_SQL = f"""
+WITH {_SCORED}, {_REPEATS},
+ranked AS (
+  SELECT s.Cutoff_Date, s.CustomerID, s.Target,
+         row_number() OVER (PARTITION BY Cutoff_Date ORDER BY Purchase_Probability DESC, CustomerID) AS r,
+         count(*) OVER (PARTITION BY Cutoff_Date) AS n,
+         (SELECT coalesce(sum(r.TotalSpend), 0) FROM repeats r WHERE r.CustomerID = s.CustomerID AND {_AFTER}) AS spend
+  FROM scored s WHERE s.Model = (SELECT Model FROM ({BEST_MODEL_SQL}))
+),
+cuts AS (
+  SELECT Cutoff_Date, b::INTEGER AS Budget_Pct, ceil(n * b / 100.0)::BIGINT AS Contacted,
+         sum(CASE WHEN r <= ceil(n * b / 100.0) THEN Target ELSE 0 END)::BIGINT AS Buyers_Reached,
+         sum(CASE WHEN r <= ceil(n * b / 100.0) THEN spend ELSE 0 END)::DECIMAL(38,4) AS Spend_Reached,
+         sum(Target) AS buyers, sum(spend) AS total
+  FROM ranked, range(10, 101, 10) t(b) GROUP BY Cutoff_Date, b, n
+)
+SELECT Cutoff_Date, Budget_Pct, Contacted, Buyers_Reached, Spend_Reached,
+       Buyers_Reached::DOUBLE / nullif(buyers, 0)::DOUBLE AS Buyer_Share, Spend_Reached::DOUBLE / nullif(total, 0)::DOUBLE AS Spend_Share
+FROM cuts
+"""
+
+STREAMING_SCORE_OUTCOMES_SQL = f"""
+WITH {_REPEATS},
+s AS (
+  SELECT CustomerID, Cutoff_Date, Model, arg_max(Purchase_Probability, scored_at) AS Purchase_Probability
+  FROM model_scores WHERE Purchase_Probability IS NOT NULL GROUP BY ALL
+)
+SELECT s.*, min(r.InvoiceDate) AS First_Purchase,
+       floor(epoch(min(r.InvoiceDate) - s.Cutoff_Date::TIMESTAMP) / 86400)::BIGINT AS Days_To_Purchase
+FROM s LEFT JOIN repeats r ON r.CustomerID = s.CustomerID AND {_AFTER}
+GROUP BY s.CustomerID, s.Cutoff_Date, s.Model, s.Purchase_Probability
+"""
+
+
+def _placement(score: str) -> str:
+    """How often ``x`` is on the right side of ``y``, a customer of the other class."""
+    return f"avg(CASE WHEN x.{score} = y.{score} THEN 0.5 WHEN (x.{score} > y.{score}) = (x.Target = 1) THEN 1.0 WHEN y.{score} IS NOT NULL THEN 0.0 END)"
+
+
+MODEL_AUC_DIFFERENCE_SQL = f"""
+WITH {_SCORED},
+pairs AS (
+  SELECT a.Cutoff_Date, a.Model AS Model_A, b.Model AS Model_B, a.CustomerID, a.Target,
+         a.Purchase_Probability AS pa, b.Purchase_Probability AS pb
+  FROM scored a JOIN scored b ON a.CustomerID = b.CustomerID AND a.Cutoff_Date = b.Cutoff_Date AND a.Model < b.Model
+),
+placed AS (
+  SELECT x.Cutoff_Date, x.Model_A, x.Model_B, x.CustomerID, x.Target, {_placement('pa')} AS a, {_placement('pb')} AS b
+  FROM pairs x LEFT JOIN pairs y
+    ON x.Cutoff_Date = y.Cutoff_Date AND x.Model_A = y.Model_A AND x.Model_B = y.Model_B AND x.Target <> y.Target
+  GROUP BY ALL
+)
+SELECT Cutoff_Date, Model_A, Model_B, sum(Target)::BIGINT AS Positives, sum(1 - Target)::BIGINT AS Negatives,
+       avg(a) FILTER (Target = 1) AS AUC_A, avg(b) FILTER (Target = 1) AS AUC_B,
+       avg(a) FILTER (Target = 1) - avg(b) FILTER (Target = 1) AS Difference,
+       sqrt(var_samp(a - b) FILTER (Target = 1) / sum(Target) + var_samp(a - b) FILTER (Target = 0) / sum(1 - Target)) AS Std_Error
+FROM placed GROUP BY ALL
+"""
+
+_INPUTS = f"""inputs AS (
+  SELECT CustomerID, Cutoff_Date, unnest({_FEATURES}) AS Feature,
+         round(unnest([{', '.join(f'{f}::DOUBLE' for f in _FEATURES)}]), 6) AS v
+  FROM panel
+)"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH {_PANEL}, {_INPUTS},
+tests AS (SELECT DISTINCT Cutoff_Date AS Test_Cutoff FROM panel WHERE Cutoff_Date > (SELECT min(Cutoff_Date) FROM panel)),
+trained AS (
+  SELECT Test_Cutoff, Feature, list_sort(list(v)) AS vs FROM tests JOIN inputs ON Cutoff_Date < Test_Cutoff GROUP BY ALL
+),
+edges AS (
+  SELECT *, [vs[(i * len(vs) + 9) // 10] for i in range(1, 10)] AS e FROM trained
+),
+bands AS (
+  SELECT Test_Cutoff, Feature, Cutoff_Date < Test_Cutoff AS training, len(list_filter(e, lambda x: x < v)) AS band,
+         v < vs[1] OR v > vs[-1] AS outside
+  FROM edges JOIN inputs USING (Feature) WHERE Cutoff_Date <= Test_Cutoff
+),
+shares AS (
+  SELECT Test_Cutoff, Feature, b,
+         greatest(count(*) FILTER (training AND band = b) / count(*) FILTER (training), 0.0001) AS p,
+         greatest(count(*) FILTER (NOT training AND band = b) / count(*) FILTER (NOT training), 0.0001) AS q,
+         count(*) FILTER (NOT training AND outside) AS outside
+  FROM bands, range(10) t(b) GROUP BY ALL
+)
+SELECT Test_Cutoff, Feature, sum((q - p) * ln(q / p)) AS Stability_Index, max(outside)::BIGINT AS Outside_Rows
+FROM shares GROUP BY ALL
+"""

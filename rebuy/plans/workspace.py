@@ -20,15 +20,16 @@ from pyspark.sql import SparkSession
 from rebuy.session import checkpoint_root
 
 
+CODE_FOLDERS = ("functions", "operators", "plans", "sources", "streaming")
 WORKSPACE_ROOT_KEY = "rebuy.workspace.root"
 
 
 @lru_cache(maxsize=1)
 def code_version() -> str:
-    """Digest of the package's source files."""
+    """Digest of the source files that stage tables depend on."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     digest = hashlib.sha1()
-    for base, _, files in sorted(os.walk(root)):
+    for base, _, files in sorted(walked for part in CODE_FOLDERS for walked in os.walk(os.path.join(root, part))):
         for name in sorted(files):
             if name.endswith(".py"):
                 with open(os.path.join(base, name), "rb") as fh:
@@ -37,7 +38,8 @@ def code_version() -> str:
     return digest.hexdigest()[:12]
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path, JVM) of a path in any store that Spark reads."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -56,7 +58,7 @@ def input_fingerprint(spark: SparkSession, folder: str) -> str:
     digest = hashlib.sha1(folder.encode())
     entries = []
     for name in SOURCE_TABLES:
-        fs, root, _ = _hadoop_fs(spark, f"{folder.rstrip('/')}/{name}.parquet")
+        fs, root, _ = hadoop_path(spark, f"{folder.rstrip('/')}/{name}.parquet")
         if not fs.exists(root):
             continue
         files = fs.listFiles(root, True)
@@ -101,10 +103,16 @@ class Workspace:
 
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a completed table (with its success marker) is at ``path``."""
-    fs, p, _ = _hadoop_fs(spark, path + "/_SUCCESS")
+    fs, p, _ = hadoop_path(spark, path + "/_SUCCESS")
     return bool(fs.exists(p))
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Give a folder the success marker that ``table_exists`` looks for."""
+    fs, p, _ = hadoop_path(spark, path + "/_SUCCESS")
+    fs.create(p, True).close()
+
+
 def publish(spark: SparkSession, write, path: str) -> bool:
     """Write a new table next to ``path`` and move it into place.
 
@@ -117,8 +125,8 @@ def publish(spark: SparkSession, write, path: str) -> bool:
     """
     staging = f"{path}.staging-{uuid.uuid4().hex[:12]}"
     write(staging)
-    fs, target, jvm = _hadoop_fs(spark, path)
-    _, source, _ = _hadoop_fs(spark, staging)
+    fs, target, jvm = hadoop_path(spark, path)
+    _, source, _ = hadoop_path(spark, staging)
     parent = target.getParent()
     if not fs.exists(parent):
         fs.mkdirs(parent)

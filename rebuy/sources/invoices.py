@@ -21,7 +21,7 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def _require(columns: list[str], present: list[str], source: str) -> None:
+def require_columns(columns: list[str], present: list[str], source: str) -> None:
     missing = [c for c in columns if c not in present]
     if missing:
         raise MissingColumnsError(f"{source} lacks required columns: {', '.join(missing)}")
@@ -45,12 +45,12 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """
     if fmt == "parquet":
         present = spark.read.parquet(path).columns
-        _require(RAW_COLUMNS, present, path)
+        require_columns(RAW_COLUMNS, present, path)
         schema = LANDED_SCHEMA if "loaded_at" in present else RAW_SCHEMA
         df = spark.read.schema(schema).parquet(path)
     elif fmt == "csv":
         text = spark.read.option("header", True).csv(path)
-        _require(RAW_COLUMNS, text.columns, path)
+        require_columns(RAW_COLUMNS, text.columns, path)
         schema = LANDED_SCHEMA if "loaded_at" in text.columns else RAW_SCHEMA
         df = text.select(*[_typed(f.name, f.dataType.simpleString()) for f in schema.fields])
     else:
@@ -63,10 +63,10 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
 def read_text_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """The web-shop export with its eight columns read as text."""
     if fmt == "parquet":
-        _require(RAW_COLUMNS, spark.read.parquet(path).columns, path)
+        require_columns(RAW_COLUMNS, spark.read.parquet(path).columns, path)
         df = spark.read.schema(TEXT_SCHEMA).parquet(path)
     elif fmt == "csv":
-        _require(RAW_COLUMNS, spark.read.option("header", True).csv(path).columns, path)
+        require_columns(RAW_COLUMNS, spark.read.option("header", True).csv(path).columns, path)
         df = spark.read.option("header", True).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
@@ -76,7 +76,7 @@ def read_text_export(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
 def read_model_scores(spark: SparkSession, path: str) -> DataFrame:
     """Purchase probabilities delivered by scoring models."""
     cols = ["CustomerID", "Cutoff_Date", "Model", "Purchase_Probability", "scored_at"]
-    _require(cols, spark.read.parquet(path).columns, path)
+    require_columns(cols, spark.read.parquet(path).columns, path)
     return spark.read.parquet(path).select(
         F.col("CustomerID").cast("bigint"),
         F.col("Cutoff_Date").cast("date"),

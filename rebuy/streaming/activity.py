@@ -35,10 +35,10 @@ def landed_lines(spark: SparkSession, source: str, max_files_per_trigger: int |
     reader = spark.readStream.schema(LANDED_SCHEMA).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(_as_stream_path(spark, source))
+    return reader.parquet(stream_path(spark, source))
 
 
-def _as_stream_path(spark: SparkSession, source: str) -> str:
+def stream_path(spark: SparkSession, source: str) -> str:
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(source)
@@ -48,6 +48,12 @@ def _as_stream_path(spark: SparkSession, source: str) -> str:
     return source
 
 
+def start_on_trigger(writer, available_now: bool, path: str | None = None) -> StreamingQuery:
+    """Start a stream that ends once it has caught up, or looks for new files every minute."""
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path) if path else writer.start()
+
+
 def start_clean_ingest(
     spark: SparkSession,
     source: str,
@@ -59,11 +65,10 @@ def start_clean_ingest(
     """Clean landed lines continuously into the clean table at ``out_path``."""
     clean = clean_lines(landed_lines(spark, source, max_files_per_trigger))
     writer = clean.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(out_path)
+    return start_on_trigger(writer, available_now, out_path)
 
 
-def _change_log_writer(log_path: str):
+def change_log_writer(log_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{log_path}/batch={batch_id}")
 
@@ -87,19 +92,19 @@ def start_customer_activity(
     )
     invoices = clean.where(purchase).select("CustomerID", "InvoiceNo").dropDuplicates(["CustomerID", "InvoiceNo"])
 
-    def trigger(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-
-    q_totals = trigger(
+    q_totals = start_on_trigger(
         totals.writeStream.outputMode("update")
-        .foreachBatch(_change_log_writer(f"{state_dir}/totals_log"))
-        .option("checkpointLocation", f"{state_dir}/checkpoints/totals")
-    ).start()
-    q_invoices = trigger(
+        .foreachBatch(change_log_writer(f"{state_dir}/totals_log"))
+        .option("checkpointLocation", f"{state_dir}/checkpoints/totals"),
+        available_now,
+    )
+    q_invoices = start_on_trigger(
         invoices.writeStream.format("parquet")
         .outputMode("append")
-        .option("checkpointLocation", f"{state_dir}/checkpoints/invoices")
-    ).start(f"{state_dir}/purchase_invoices")
+        .option("checkpointLocation", f"{state_dir}/checkpoints/invoices"),
+        available_now,
+        f"{state_dir}/purchase_invoices",
+    )
     return [q_totals, q_invoices]
 
 
