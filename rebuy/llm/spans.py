@@ -27,7 +27,7 @@ from rebuy.llm.tables import read_table, stored
 PRIME = np.uint64(2**31 - 1)
 BASES = (911382323, 972663749)
 # Equal spans away from the start and the end count from this length on.
-SPAN = 48
+SPAN = 24
 
 # The bases, then their inverses, which move a span's hash to the start of the text.
 FACTORS = (*BASES, *(pow(b, -1, int(PRIME)) for b in BASES))
@@ -79,9 +79,9 @@ class PrefixHashes:
                 high = middle - 1
         return low
 
-    def spans(self, begin: int, end: int, step: int) -> np.ndarray:
+    def spans(self, begin: int, end: int) -> np.ndarray:
         """Hashes of the spans of ``SPAN`` characters in a stretch, wherever they lie in the text."""
-        at = np.arange(begin, end - SPAN + 1, step)
+        at = np.arange(begin, end - SPAN + 1)
         keys = []
         for b in range(len(BASES)):
             back = powers(b + len(BASES), end)[at]
@@ -89,22 +89,33 @@ class PrefixHashes:
         return keys[0] << np.uint64(31) | keys[1]
 
 
+def covered(keys: np.ndarray, others: np.ndarray) -> int:
+    """Characters that lie in a span of ``keys`` (one for every place) that is also in ``others``."""
+    marks = np.zeros(1 << 16, bool)
+    marks[others & np.uint64(0xFFFF)] = True
+    hits = np.flatnonzero(marks[keys & np.uint64(0xFFFF)])
+    hits = hits[np.isin(keys[hits], others)]
+    return SPAN + int(np.minimum(np.diff(hits), SPAN).sum()) if len(hits) else 0
+
+
 def likeness(a: PrefixHashes, b: PrefixHashes) -> float:
-    """Share of the longer text that equal spans cover: 1 for equal texts, two empty ones too.
+    """Share of the longer text that equal passages cover: 1 for equal texts, two empty ones too.
 
-    Counts the common start, the common end, and between them the spans of
-    ``SPAN`` characters of ``b`` that occur anywhere in the rest of ``a``.
+    Counts the common start, the common end, and between them every passage of
+    ``SPAN`` characters or more that occurs anywhere in the rest of the other
+    text. Passages are looked up from every place, so each counts at full length;
+    of both texts' covered characters the smaller number counts.
     """
     longer = max(a.size, b.size)
     if not longer:
         return 1.0
     start = a.common(b)
     end = a.common(b, from_end=True, most=min(a.size, b.size) - start)
-    covered = start + end
-    if min(a.size, b.size) - covered >= SPAN:
-        known = a.spans(start, a.size - end, 1)
-        covered += SPAN * int(np.isin(b.spans(start, b.size - end, SPAN), known).sum())
-    return min(1.0, covered / longer)
+    equal = start + end
+    if min(a.size, b.size) - equal >= SPAN:
+        mine, theirs = a.spans(start, a.size - end), b.spans(start, b.size - end)
+        equal += min(covered(mine, theirs), covered(theirs, mine))
+    return min(1.0, equal / longer)
 
 
 def edited(text: str, following: str) -> str:

@@ -34,6 +34,33 @@ def test_likeness():
     assert score(text, " ".join(near)) > 0.85
 
 
+def plain_likeness(a, b):
+    """Common start and end, then all places that equal spans of 24 characters cover, by slicing."""
+    start = len(os.path.commonprefix([a, b]))
+    most = min(len(a), len(b)) - start
+    end = min(most, len(os.path.commonprefix([a[::-1], b[::-1]])))
+    x, y = a[start : len(a) - end], b[start : len(b) - end]
+
+    def places(s, t):
+        return len({i + k for i in range(len(s) - 23) if s[i : i + 24] in t for k in range(24)})
+
+    return (start + end + min(places(x, y), places(y, x))) / max(len(a), len(b), 1) if a or b else 1.0
+
+
+def test_likeness_matches_slicing_under_scattered_edits():
+    rng = random.Random(8)
+    text = "".join(rng.choices("abcdefghij ", k=4800))
+    for every in (47, 90, 25, 24, 10):
+        changed = "".join("#" if i % every == every - 1 else c for i, c in enumerate(text))
+        found = likeness(PrefixHashes(text), PrefixHashes(changed))
+        assert abs(found - plain_likeness(text, changed)) < 1e-9
+        assert found > 0.95 if every >= 47 else True
+    spread = "".join("#" if rng.random() < 0.02 else c for c in text)
+    assert likeness(PrefixHashes(text), PrefixHashes(spread)) > 0.8
+    for a, b in ((text[:300], text[:300] * 4), (text, text[2400:] + text[:2400]), (text[:500], text[900:1300]), ("", text[:40])):
+        assert abs(likeness(PrefixHashes(a), PrefixHashes(b)) - plain_likeness(a, b)) < 1e-9
+
+
 def want(rows):
     texts = [t or "" for _, t in rows]
     out = []
