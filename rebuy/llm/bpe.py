@@ -156,32 +156,25 @@ def gather_similar(docs: DataFrame) -> DataFrame:
     return docs.withColumn("_cut", smallest_cut("text")).hint("rebalance", "_cut").sortWithinPartitions("_cut").drop("_cut")
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, decode: bool = False) -> DataFrame:
     """Add ``ids``, the tokens of the whole ``text`` as little-endian 32-bit integers.
 
     ``vocabulary`` is the path of a byte-level BPE file, read on the driver. Strings of
-    special tokens become those tokens. A null text counts as empty.
+    special tokens become those tokens. A null text counts as empty. With ``decode``,
+    ``decoded`` is the text that the ids stand for. Columns of these names that
+    ``docs`` has are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
 
-    @F.pandas_udf("binary")
-    def ids(text: pd.Series) -> pd.Series:
+    @F.pandas_udf("ids binary, decoded string")
+    def tokens(text: pd.Series) -> pd.DataFrame:
         encoder = _encoder(shared)
-        return pd.Series([encoder.encode(t or "").tobytes() for t in text], dtype=object)
+        ids = [encoder.encode(t or "") for t in text]
+        texts = [encoder.decode(i) for i in ids] if decode else [None] * len(ids)
+        return pd.DataFrame({"ids": pd.Series([i.tobytes() for i in ids], dtype=object), "decoded": pd.Series(texts, dtype=object)})
 
-    return gather_similar(docs).withColumn("ids", ids("text"))
-
-
-def decoded(spark: SparkSession, ids: str, vocabulary: str) -> Column:
-    """The text that a column of ``ids`` stands for."""
-    shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-
-    @F.pandas_udf("string")
-    def text(ids: pd.Series) -> pd.Series:
-        encoder = _encoder(shared)
-        return pd.Series([encoder.decode(np.frombuffer(i, "<u4")) for i in ids], dtype=object)
-
-    return text(ids)
+    found = gather_similar(docs).withColumn("_tokens", tokens("text"))
+    return found.withColumns({c: F.col("_tokens")[c] for c in (["ids", "decoded"] if decode else ["ids"])}).drop("_tokens")
 
 
 def _vocabulary_path() -> str:
@@ -190,12 +183,12 @@ def _vocabulary_path() -> str:
 
 def token_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Number of tokens of each document, with digests of its ids and of what they decode to."""
-    tokens = encode(docs.select("doc_id", "text"), vocabulary).select("doc_id", "ids")
+    tokens = encode(docs.select("doc_id", "text"), vocabulary, decode=True)
     return tokens.select(
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(docs.sparkSession, "ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
