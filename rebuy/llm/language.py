@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from rebuy.llm.tables import in_split, read_table
 
 SAMPLE_DOCUMENTS = 3000
-MAX_LANGUAGES = 1000
 FEATURES = 4096
 BLOCK = 1 << 20
 UNDETERMINED = "und"
@@ -88,25 +87,25 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
     """Learn from the texts and non-null ``lang`` of ``docs``.
 
     The sample holds about as many documents of each language, chosen by a
-    hash of ``doc_id``; rows that repeat a ``doc_id`` count once. Without any
-    labelled text the model knows no language.
+    hash of ``doc_id``; rows that repeat a ``doc_id`` count once and those without
+    one are not drawn. Without any labelled text the model knows no language.
     """
     labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MAX_LANGUAGES).collect()}
-    if not sizes:
-        return LanguageModel([], np.ones((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
-    counts = F.broadcast(docs.sparkSession.createDataFrame(list(sizes.items()), "lang string, lang_size long"))
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("lang_size"))
     # Decimals hold the product exactly for a language of any size.
     draw = F.pmod(F.xxhash64("doc_id", F.lit("language sample")), F.lit(1 << 40)).cast("decimal(13,0)") * F.col("lang_size").cast("decimal(19,0)")
-    keyed = labelled.select("doc_id", "text", "lang").join(counts, "lang").withColumn("draw", draw)
-    drawn = keyed.select("draw").distinct().orderBy("draw").limit(sample).agg(F.max("draw")).first()[0]
+    keyed = labelled.select("doc_id", "lang").join(sizes, "lang").select("doc_id", "lang", draw.alias("draw")).distinct()
+    # At most ``sample`` ids.
+    drawn = F.broadcast(keyed.where("doc_id IS NOT NULL").orderBy("draw", "doc_id", "lang").limit(sample))
 
     @F.pandas_udf("binary")
     def packed(text: pd.Series) -> pd.Series:
         return pd.Series([features([t])[0].astype("<f2").tobytes() for t in text])
 
-    chosen = keyed.where(F.col("draw") <= drawn).select("draw", "lang", packed("text").alias("x"))
+    chosen = labelled.select("doc_id", "lang", "text").join(drawn, ["doc_id", "lang"]).select("draw", "lang", packed("text").alias("x"))
     rows = chosen.dropDuplicates(["draw"]).orderBy("draw").collect()
+    if not rows:
+        return LanguageModel([], np.ones((0, 0)), np.zeros((FEATURES, 0)), np.zeros(0), np.zeros(0))
     languages = sorted({r["lang"] for r in rows})
     x = np.array([np.frombuffer(r["x"], "<f2") for r in rows], np.float32)
     codewords = code_book(len(languages))
@@ -122,7 +121,7 @@ def fit(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> LanguageModel:
 
 
 def decode(model: LanguageModel, margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Nearest codeword, its share of the belief, and its lead over the runner-up."""
+    """Nearest codeword (of equally near ones the first language's), its share of the belief, and its lead over the runner-up."""
     loss = np.stack([(np.logaddexp(0, -c * margins) * model.trust).sum(axis=1) for c in model.codewords], axis=1)
     belief = np.exp(loss.min(axis=1, keepdims=True) - loss)
     belief /= belief.sum(axis=1, keepdims=True)
@@ -171,5 +170,6 @@ def keep_identified(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     that merely quotes another language stays.
     """
     model = fit(docs.where(~in_split(F.col("doc_id"), 4, 2)))
-    names = docs.columns
-    return identify(docs, model, min_lead=0.001).where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select(*names)
+    # A document's own columns may have the names of those that identification adds.
+    found = identify(docs.select("text", F.struct("*").alias("document")), model, min_lead=0.001)
+    return found.where((F.col("lang_pred") != UNDETERMINED) & ~F.col("ambiguous")).select("document.*")

@@ -45,3 +45,15 @@ def test_few_or_no_languages(spark, labels):
     found = identify(unseen, fit(docs)).first()
     assert found.lang_pred == (labels[0] if labels else "und") and np.isfinite(found.score)
     assert keep_identified(spark, docs, "").count() == len(labels)
+
+
+def test_own_columns_are_kept(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en", 5.0, "mine"), (2, "der hund", "de", 6.0, "too")], "doc_id long, text string, lang string, score double, lang_pred string")
+    assert sorted(map(tuple, keep_identified(spark, docs, "").collect())) == sorted(map(tuple, docs.collect()))
+
+
+def test_every_language_is_learned(spark):
+    rows = [(i, f"word{i} of tongue{i} here", f"l{i:04}", None, None, "x") for i in range(1100)]
+    docs = spark.createDataFrame(rows + rows[-1:] * 3, SCHEMA)
+    model = fit(docs, sample=1100)
+    assert len(model.languages) == 1100 and model.languages[-1] == "l1099"
