@@ -5,7 +5,8 @@ worst for the sign of the query's component. The lists are read from their
 tops, equally deep. A value that has been read counts as it is; one that has
 not lies between the list's last-read value and its end, which bounds the
 score from both sides. Vectors whose upper bound is below the k-th best lower
-bound can no longer qualify. Once few can, their final scores are resolved.
+bound can no longer qualify. Reading goes on until few can; their final scores
+are then resolved. Vectors without any dominant component need most of each list.
 
 The work is a grid: cells of vectors meet blocks of queries, each of bounded
 size, and the best k of every cell compete for the final ranks. Neither side
@@ -42,7 +43,7 @@ def _exact(a: np.ndarray, b: np.ndarray) -> type:
 
 
 def may_qualify(queries: np.ndarray, items: np.ndarray, own: np.ndarray, k: int) -> np.ndarray:
-    """For each query the items that can still be among its best ``k``, after reading as little as helps.
+    """For each query the items that can still be among its best ``k``, once most others are ruled out.
 
     ``own`` marks the pairs that take no part.
     """
@@ -60,7 +61,8 @@ def may_qualify(queries: np.ndarray, items: np.ndarray, own: np.ndarray, k: int)
         open_ &= most.T >= bar[:, None]
         if open_.sum() <= max(4 * k * len(queries), open_.size // 16):
             break
-        depth *= 2
+        # Beyond half of a list, each step halves what is unread.
+        depth = min(2 * depth, (depth + len(items) + 1) // 2)
     return open_
 
 

@@ -1,6 +1,7 @@
 """Top-k search against all inner products."""
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from rebuy.llm import topk
@@ -39,3 +40,15 @@ def test_bounds_rule_out_most_of_a_clustered_set():
     items = np.concatenate([rng.integers(90, 110, (20, 8)), rng.integers(-20, 20, (2000, 8))]).astype(float)
     open_ = may_qualify(items[:3], items, np.arange(3)[:, None] == np.arange(len(items)), 5)
     assert open_.sum(axis=1).max() <= 20
+
+
+def test_bounds_rule_out_most_vectors(data_dir):
+    rows = pq.read_table(f"{data_dir}/sf0.1/embeddings.parquet").to_pydict()
+    x = np.floor(np.array(rows["embedding"], float) * 256)
+    asked = np.flatnonzero(np.array(rows["vec_id"]) % 50 == 0)
+    own = asked[:, None] == np.arange(len(x))
+    open_ = may_qualify(x[asked], x, own, 5)
+    assert open_.mean() < 0.1
+    scores = np.where(own, -np.inf, x[asked] @ x.T)
+    fifth = np.sort(scores, axis=1)[:, -5:-4]
+    assert open_[scores >= fifth].all()
