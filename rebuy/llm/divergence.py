@@ -118,10 +118,12 @@ def recount(docs: DataFrame, machines: DataFrame, most: int = MACHINE_BYTES) ->
                 for word in words:
                     by_machine[bisect_right(firsts, word) - 1].append(word)
                 for i, (_, base, machine) in enumerate(machines_of_lang):
-                    for word, ordinal in zip(by_machine[i], machine.ordinals(by_machine[i]).tolist()):
-                        if ordinal >= 0:
-                            for column, value in zip(rows.values(), (lang, source, base + ordinal, words[word])):
-                                column.append(value)
+                    ordinals = machine.ordinals(by_machine[i])
+                    known = np.flatnonzero(ordinals >= 0).tolist()
+                    rows["lang"] += [lang] * len(known)
+                    rows["source"] += [source] * len(known)
+                    rows["ordinal"] += (ordinals[known] + base).tolist()
+                    rows["count"] += [words[by_machine[i][k]] for k in known]
             return pd.DataFrame(rows)
 
         return docs.mapInPandas(lambda b: _counted(b, ["lang", "source"], terms_of, rows_of), "lang string, source string, ordinal long, count long")
