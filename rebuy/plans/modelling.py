@@ -25,6 +25,7 @@ from rebuy.operators.metrics import best_threshold, classification_report, roc_a
 from rebuy.operators.models import DEFAULT_SETTINGS, ModelSettings, coefficients, fit_model, score
 from rebuy.operators.scores import evaluate_at_thresholds, model_leaderboard
 from rebuy.plans.jobs import write_table
+from rebuy.plans.versions import VersionedTable
 from rebuy.plans.workspace import mark_finished, publish, table_exists
 from rebuy.schema import BOOSTED, FOLD_METRIC_COLUMNS, FOREST, HORIZON_DAYS, LOGISTIC, MODEL_FEATURES, MODELS, PREDICTION_COLUMNS
 
@@ -304,5 +305,63 @@ def tune_models(
     return table.select(*keys, "Train_Rows", "Test_Rows", "AUC", "Macro_F1", (F.row_number().over(best) == 1).cast("int").alias("Best"))
 
 
+def retrain(
+    spark: SparkSession, panel: DataFrame, name: str, fits_dir: str, model_root: str, settings: ModelSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Train the model in use again on newer labels, test both versions on the latest date, keep the better one.
+
+    The version in use knows labels up to two label windows before the latest date,
+    as the last run left it; the new one all labels that are complete. The model at
+    ``model_root`` is replaced, with its scaling and threshold, only if the new version
+    has the higher macro-F1.
+    """
+    latest = panel.agg(F.max("Cutoff_Date")).first()[0]
+    complete = dict(fold_plan(panel, HORIZON_DAYS)).get(latest, [])
+    known = [d for d in complete if d <= latest - dt.timedelta(days=2 * HORIZON_DAYS)]
+    if not known:
+        raise ValueError(f"no training date lies {2 * HORIZON_DAYS} days or more before {latest}")
+    versions = {"Current": known, "Retrained": complete}
+    with ThreadPoolExecutor(max_workers=len(versions)) as pool:
+        fits = dict(zip(versions, pool.map(lambda d: fit_prefix(spark, panel, name, d, fits_dir, settings), versions.values())))
+
+    test = _model_rows(panel).where(F.col("Cutoff_Date") == F.lit(latest))
+    scored, sizes = [], []
+    for version, (model, fit) in fits.items():
+        threshold = fit["Train_Selected_Threshold"]
+        call = (F.col("Purchase_Probability") >= threshold).cast("int")
+        scored.append(score(model, test).select(F.lit(version).alias("Version"), "CustomerID", "Target", "Purchase_Probability", call.alias("Prediction")))
+        sizes.append((version, name, len(versions[version]), fit["Train_Customers"], threshold))
+    both = reduce(DataFrame.unionByName, scored)
+    quality = classification_report(both, ["Version"]).select("Version", F.col("Customers").alias("Test_Rows"), "Macro_F1")
+    table = spark.createDataFrame(sizes, "Version string, Model string, Train_Cutoffs bigint, Train_Rows bigint, Selected_Threshold double")
+    rows = table.join(quality, "Version").join(roc_auc(both, ["Version"]).select("Version", "AUC"), "Version").collect()
+    # Of equal versions the one in use stays; it comes first by name.
+    kept = min(rows, key=lambda r: (-r["Macro_F1"], r["Version"]))["Version"]
+
+    in_use = VersionedTable(spark, model_root)
+
+    def save(version: str) -> None:
+        model, fit = fits[version]
+
+        def write(path: str) -> None:
+            spark.createDataFrame([fit], FIT_DDL).coalesce(1).write.parquet(f"{path}/fit")
+            model.write().save(f"{path}/pipeline")
+
+        in_use.replace(write)
+
+    if in_use.current() is None:
+        save("Current")
+    if kept == "Retrained":
+        save(kept)
+    columns = ["Version", "Model", "Train_Cutoffs", "Train_Rows", "Test_Rows", "Selected_Threshold", "AUC", "Macro_F1"]
+    return spark.createDataFrame([(*[r[c] for c in columns], int(r["Version"] == kept)) for r in rows], RETRAINED_DDL)
+
+
+RETRAINED_DDL = (
+    "Version string, Model string, Train_Cutoffs bigint, Train_Rows bigint, Test_Rows bigint, "
+    "Selected_Threshold double, AUC double, Macro_F1 double, Kept int"
+)
+
+
 def leaderboard_of(fold_table: DataFrame) -> DataFrame:
     return model_leaderboard(fold_table)

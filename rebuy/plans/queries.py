@@ -15,10 +15,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.operators import approx, campaigns, cleaning, drift, folds, metrics, returns, rules, scores, segments, snapshots
+from rebuy.operators import approx, calibration, campaigns, channels, cleaning, drift, folds, metrics, repurchase, returns, rules, scores, segments, snapshots
 from rebuy.operators.calendar import collect_cutoffs, cutoff_calendar as calendar_of, cutoff_frame
 from rebuy.operators.models import feature_importance as model_importance
-from rebuy.plans import incremental, jobs, modelling
+from rebuy.plans import forecasting, incremental, jobs, modelling
 from rebuy.plans.workspace import Workspace, table_exists
 from rebuy.schema import BOOSTED, FOREST, LOGISTIC, MODEL_FEATURES, MODELS
 from rebuy.sources.reports import write_csv_report
@@ -662,3 +662,57 @@ def product_return_rates(spark: SparkSession, folder: str) -> DataFrame:
 def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted against actual repeat rates in ten probability bands per model and date."""
     return scores.calibration_bands(Inputs(spark, folder).scored())
+
+
+def return_matching(spark: SparkSession, folder: str) -> DataFrame:
+    """What customers kept of each invoice; returns that undo no known purchase go to their own table."""
+    inputs = Inputs(spark, folder)
+    path = inputs.ws.path("return_matches")
+    jobs.write_table(returns.match_returns(inputs.clean()), path)
+    matches = spark.read.parquet(path)
+    jobs.write_table(returns.unmatched_returns(matches), inputs.ws.path("reports", "unmatched_returns"))
+    return returns.kept_invoices(matches)
+
+
+def repurchase_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each lifecycle segment that bought again by each day after the cutoff."""
+    inputs = Inputs(spark, folder)
+    return repurchase.repurchase_curve(inputs.clean(), inputs.panel(), inputs.cutoffs())
+
+
+def channel_label_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers whom shop lines alone miss or wrongly call lost, because they buy in the web shop."""
+    dates = collect_cutoffs(calendar_of(Inputs(spark, folder).clean()))
+    return channels.channel_label_gap(clean_all_channels(spark, folder), dates)
+
+
+def calibrated_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered scores corrected by known outcomes; writes expected and actual buyers per model and date."""
+    inputs = Inputs(spark, folder)
+    path = inputs.ws.path("calibrated_scores")
+    if not table_exists(spark, path):
+        jobs.write_table(calibration.calibrated_scores(inputs.scored()), path)
+    stored = spark.read.parquet(path)
+    jobs.write_table(calibration.expected_buyers(stored, inputs.scored()), inputs.ws.path("reports", "expected_buyers"))
+    return stored
+
+
+def spend_forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast spend of the next 90 days on each test date; saves the model refitted on all dates."""
+    inputs = Inputs(spark, folder)
+    rows_path, path = inputs.ws.path("spend_rows"), inputs.ws.path("spend_forecasts")
+    jobs.write_table(forecasting.spend_rows(inputs.clean(), inputs.panel()), rows_path)
+    rows = spark.read.parquet(rows_path)
+    if not table_exists(spark, path):
+        jobs.write_table(forecasting.spend_backtest(rows), path)
+        dates = inputs.cutoffs()
+        final = forecasting.model_table(spark, dates[-1:], forecasting.fit_spend_models(rows, [tuple(dates)]))
+        jobs.write_table(final, inputs.ws.path("spend_model"))
+    return spark.read.parquet(path)
+
+
+def retraining_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The best delivered kind of model trained on newer labels, against the version in use."""
+    inputs = Inputs(spark, folder)
+    name = scores.best_model(scores.model_leaderboard(inputs.score_folds())).first()["Model"]
+    return modelling.retrain(spark, inputs.panel(), name, inputs.ws.path("fits"), inputs.ws.path("model_in_use"))
