@@ -15,6 +15,15 @@ def midnight(date_col: Column) -> Column:
     return date_col.cast("timestamp_ntz")
 
 
+def half_day(ts: Column) -> Column:
+    """Noon of a timestamp's day, or the timestamp itself at 00:00.
+
+    Periods that start and end at midnight treat all timestamps with the same half day alike.
+    """
+    start = midnight(F.to_date(ts))
+    return F.when(ts == start, start).otherwise(F.timestamp_add("HOUR", F.lit(12), start))
+
+
 def plus_days(ts: Column, days: int | Column) -> Column:
     """A naive timestamp moved by whole days."""
     return F.timestamp_add("DAY", days if isinstance(days, Column) else F.lit(days), ts)

@@ -12,7 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.operators.snapshots import windowed_lines
+from rebuy.operators.calendar import cutoff_frame
+from rebuy.operators.snapshots import windowed_products
 
 QUANTILE_FEATURES = ["Recency", "Frequency", "Gross_Monetary", "Net_Monetary"]
 QUINTILES = [0.2, 0.4, 0.6, 0.8]
@@ -56,8 +57,8 @@ def window_distinct_counts(
 
     A window that holds only returns counts zero of both.
     """
-    bought = F.col("purchase")
-    return windowed_lines(clean, cutoffs).groupBy("Cutoff_Date").agg(
-        F.approx_count_distinct(F.when(bought, F.col("StockCode")), relative_error).cast("double").alias("Approx_Products"),
-        F.approx_count_distinct(F.when(bought, F.col("CustomerID")), relative_error).cast("double").alias("Approx_Buyers"),
+    counts = windowed_products(clean, cutoffs).groupBy("Cutoff_Date").agg(
+        F.approx_count_distinct("StockCode", relative_error).cast("double").alias("Approx_Products"),
+        F.approx_count_distinct("CustomerID", relative_error).cast("double").alias("Approx_Buyers"),
     )
+    return cutoff_frame(clean.sparkSession, cutoffs).join(counts, "Cutoff_Date", "left").na.fill(0.0)

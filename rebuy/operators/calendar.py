@@ -59,6 +59,14 @@ def cutoff_frame(spark: SparkSession, cutoffs: list[dt.date]) -> DataFrame:
     return spark.createDataFrame([(c,) for c in cutoffs], "Cutoff_Date date")
 
 
+def within_windows(lines: DataFrame, cutoffs: list[dt.date], lookback_days: int, horizon_days: int) -> DataFrame:
+    """Lines from the start of the first window to the end of the last, a filter that reaches the scan."""
+    if not cutoffs:
+        return lines
+    first, last = min(cutoffs) - dt.timedelta(days=lookback_days), max(cutoffs) + dt.timedelta(days=horizon_days)
+    return lines.where(F.col("InvoiceDate").between(midnight(F.lit(first)), midnight(F.lit(last))))
+
+
 def lines_by_window(
     lines: DataFrame,
     cutoffs: list[dt.date],

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebuy.functions.dates import midnight
+from rebuy.functions.dates import half_day
 from rebuy.operators.calendar import cutoff_frame, lines_by_window
 from rebuy.operators.snapshots import is_label_line
 
@@ -19,12 +19,11 @@ def channel_label_gap(lines: DataFrame, cutoffs: list[dt.date], channel: str = "
     midnight, so a customer's lines are first reduced to the days that have any,
     with 00:00 kept apart; only these days are paired with dates.
     """
-    day = midnight(F.to_date("InvoiceDate"))
     half_days = lines.select(
         "CustomerID",
         (F.col("Channel") == channel).alias("own"),
         is_label_line(F.col("InvoiceNo"), F.col("Quantity")).alias("repeats"),
-        F.when(F.col("InvoiceDate") == day, day).otherwise(day + F.expr("INTERVAL 12 HOURS")).alias("InvoiceDate"),
+        half_day(F.col("InvoiceDate")).alias("InvoiceDate"),
     ).distinct()
     own, seen, bought = F.col("own"), F.col("in_obs"), F.col("in_label") & F.col("repeats")
     customers = (

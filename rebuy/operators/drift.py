@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rebuy.functions.dates import midnight
 from rebuy.functions.metrics import differs
 from rebuy.operators.ranking import running_totals
-from rebuy.operators.snapshots import KEYS, facts_of_windows, windowed_lines
+from rebuy.operators.snapshots import KEYS, facts_of_windows, windowed_invoices, windowed_products
 from rebuy.schema import LOOKBACK_DAYS, MODEL_FEATURES
 
 BANDS = 10
@@ -26,10 +26,16 @@ def late_data_skew(
     for the known snapshot too. Labels play no part, so only the observation
     window is read.
     """
-    windows = windowed_lines(clean, cutoffs, lookback_days, horizon_days=0, keep=("loaded_at",))
-    on_time = F.col("loaded_at") <= midnight(F.col("Cutoff_Date"))
+    # All that a snapshot needs of a load time is the number of cutoffs that it comes too late for.
+    lateness = sum((F.col("loaded_at") > midnight(F.lit(c))).cast("int") for c in cutoffs)
+    loads = clean.withColumn("late_for", F.coalesce(lateness, F.lit(len(cutoffs))))
+    invoices = windowed_invoices(loads, cutoffs, lookback_days, horizon_days=0, keep=("late_for",))
+    products = windowed_products(loads, cutoffs, lookback_days, keep=("late_for",))
+    place = F.array_position(F.array(*map(F.lit, sorted(cutoffs))), F.col("Cutoff_Date"))
+    on_time = F.col("late_for") < place
     versions = F.when(on_time, F.array(F.lit("final"), F.lit("known"))).otherwise(F.array(F.lit("final")))
-    facts = facts_of_windows(windows.withColumn("Version", F.explode(versions)), [*KEYS, "Version"], lookback_days)
+    both_versions = lambda rows: rows.withColumn("Version", F.explode(versions))
+    facts = facts_of_windows(both_versions(invoices), both_versions(products), [*KEYS, "Version"], lookback_days)
 
     def of(version: str, column: str) -> Column:
         return F.max(F.when(F.col("Version") == version, F.col(column).cast("double")))

@@ -5,13 +5,14 @@ window gets one row of features from that window and a label from the next
 ``horizon`` days. A purchase is a line with ``Quantity > 0`` and
 ``Is_Return = 0``; the age of a line is the whole days from its time to ``c``.
 
-The plan is one scan of the clean lines, one broadcast join with the day grid
-and a chain of aggregations: per (customer, cutoff, invoice), per distinct
-purchase time, then per (customer, cutoff). The first levels combine
-map-side, so an account holding a large share of all lines is reduced before
-any shuffle; the ordered window for purchase gaps runs on the per-time rows
-and shares its partitioning with the last level. Distinct product counts are
-a second, purchase-only scan joined on the same keys.
+The plan adds lines up per invoice and day before a broadcast join with the
+day grid repeats them for every cutoff, and follows with a chain of
+aggregations: per (customer, cutoff, invoice), per distinct purchase time, then
+per (customer, cutoff). The first levels combine map-side, so an account holding
+a large share of all lines is reduced before any shuffle; the ordered window for
+purchase gaps runs on the per-time rows and shares its partitioning with the last
+level. Distinct product counts are a second, purchase-only scan joined on the
+same keys.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebuy.functions.dates import midnight, plus_days, whole_days
+from rebuy.functions.dates import half_day, midnight, plus_days, whole_days
 from rebuy.functions.text import contains_return_mark
-from rebuy.operators.calendar import lines_by_window
+from rebuy.operators.calendar import lines_by_window, within_windows
 from rebuy.operators.cleaning import ensure_line_values
 from rebuy.schema import HORIZON_DAYS, LOOKBACK_DAYS, PANEL_COLUMNS
 
@@ -47,14 +48,8 @@ def is_label_line(invoice: Column, quantity: Column) -> Column:
     return (quantity > 0) & ~contains_return_mark(invoice)
 
 
-def windowed_lines(
-    clean: DataFrame,
-    cutoffs: list[dt.date],
-    lookback_days: int = LOOKBACK_DAYS,
-    horizon_days: int = HORIZON_DAYS,
-    keep: tuple[str, ...] = (),
-) -> DataFrame:
-    """Clean lines paired with cutoffs, with purchase, label and age columns and those in ``keep``.
+def measured_lines(clean: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean lines with their purchase and label flags, exact money and the columns in ``keep``.
 
     Money is carried as exact whole ten-thousandths in ``long`` columns
     (``spend_units`` and ``gross_units``, the line's total and gross spend
@@ -63,25 +58,25 @@ def windowed_lines(
     sums avoid the slow arbitrary-precision path of wide decimals. An
     overflow fails the job instead of wrapping.
     """
-    lines = ensure_line_values(clean)
     price = F.round(F.col("UnitPrice").cast("double") * F.lit(MONEY_SCALE)).cast("long")
     qty = F.col("Quantity")
-    lines = lines.select(
+    return ensure_line_values(clean).select(
         "CustomerID",
         "InvoiceNo",
         "StockCode",
         "InvoiceDate",
-        "Quantity",
-        "Is_Return",
         (qty * price).alias("spend_units"),
         F.when(F.col("Is_Return") == 0, F.abs(qty) * price).otherwise(F.lit(0).cast("long")).alias("gross_units"),
         "Gross_Quantity",
+        is_purchase(qty, F.col("Is_Return")).alias("buys"),
+        is_label_line(F.col("InvoiceNo"), qty).alias("repeats"),
         *keep,
     )
-    lines = lines.withColumn("buys", is_purchase(F.col("Quantity"), F.col("Is_Return"))).withColumn(
-        "repeats", is_label_line(F.col("InvoiceNo"), F.col("Quantity"))
-    )
-    paired = lines_by_window(lines, cutoffs, lookback_days, horizon_days)
+
+
+def _with_windows(rows: DataFrame, cutoffs: list[dt.date], lookback_days: int, horizon_days: int) -> DataFrame:
+    """Rows paired with cutoffs, with purchase, label and age columns."""
+    paired = lines_by_window(rows, cutoffs, lookback_days, horizon_days)
     # Whole days from the line to the cutoff: the day offset, one less when the
     # line is later than 00:00 on its day.
     age = -F.col("offset") - (~F.col("at_midnight")).cast("int")
@@ -93,6 +88,42 @@ def windowed_lines(
     )
 
 
+def windowed_invoices(
+    clean: DataFrame,
+    cutoffs: list[dt.date],
+    lookback_days: int = LOOKBACK_DAYS,
+    horizon_days: int = HORIZON_DAYS,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Sums of each invoice's lines per day, paired with cutoffs; lines that differ in ``keep`` stay apart.
+
+    Windows start and end at midnight, so lines of one day share their windows,
+    except that those at 00:00 can differ from the rest.
+    """
+    day_part = half_day(F.col("InvoiceDate"))
+    sums = (
+        measured_lines(within_windows(clean, cutoffs, lookback_days, horizon_days), keep)
+        .groupBy("CustomerID", "InvoiceNo", day_part.alias("day_part"), "buys", "repeats", *keep)
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            *[F.sum(c).alias(c) for c in ("spend_units", "gross_units", "Gross_Quantity")],
+            F.min("InvoiceDate").alias("first_time"),
+            F.max("InvoiceDate").alias("last_time"),
+        )
+        .withColumnRenamed("day_part", "InvoiceDate")
+    )
+    return _with_windows(sums, cutoffs, lookback_days, horizon_days)
+
+
+def windowed_products(
+    clean: DataFrame, cutoffs: list[dt.date], lookback_days: int = LOOKBACK_DAYS, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Products that customers bought within the observation windows, once per day and values of ``keep``."""
+    bought = measured_lines(within_windows(clean, cutoffs, lookback_days, 0), keep).where("buys")
+    days = bought.select("CustomerID", "StockCode", half_day(F.col("InvoiceDate")).alias("InvoiceDate"), *keep).distinct()
+    return lines_by_window(days, cutoffs, lookback_days, horizon_days=0).select(*KEYS, "StockCode", *keep)
+
+
 def invoice_facts(
     windowed: DataFrame, trailing_days: tuple[int, ...] = TRAILING_DAYS, keys: list[str] = KEYS
 ) -> DataFrame:
@@ -100,16 +131,16 @@ def invoice_facts(
     p = F.col("purchase")
     obs = F.col("in_obs")
     aggs = [
-        F.count_if(obs).alias("obs_lines"),
+        F.coalesce(F.sum(F.when(obs, F.col("lines"))), F.lit(0)).alias("obs_lines"),
         F.sum(F.when(obs, F.col("spend_units"))).alias("net"),
         F.sum(F.when(obs, F.col("gross_units"))).alias("gross"),
         F.sum(F.when(obs, F.col("Gross_Quantity"))).alias("gross_qty"),
         F.bool_or(p).alias("is_purchase"),
-        F.min(F.when(p, F.col("InvoiceDate"))).alias("purchase_time"),
-        F.max(F.when(p, F.col("InvoiceDate"))).alias("last_purchase_time"),
+        F.min(F.when(p, F.col("first_time"))).alias("purchase_time"),
+        F.max(F.when(p, F.col("last_time"))).alias("last_purchase_time"),
         F.min(F.when(p, F.col("age"))).alias("min_age"),
         F.max(F.when(p, F.col("age"))).alias("max_age"),
-        F.min(F.when(F.col("label_line"), F.col("InvoiceDate"))).alias("first_label_time"),
+        F.min(F.when(F.col("label_line"), F.col("first_time"))).alias("first_label_time"),
     ]
     for n in trailing_days:
         recent = p & (F.col("age") <= n)
@@ -161,17 +192,19 @@ def snapshot_facts(
     Extra columns: ``Lines``, ``Invoices``, ``First_Purchase_Date``,
     ``Last_Purchase_Date`` and ``First_Label_Time`` (null without a label).
     """
-    windowed = windowed_lines(clean, cutoffs, lookback_days, horizon_days)
-    return facts_of_windows(windowed, KEYS, lookback_days, trailing_days)
+    invoices = windowed_invoices(clean, cutoffs, lookback_days, horizon_days)
+    products = windowed_products(clean, cutoffs, lookback_days)
+    return facts_of_windows(invoices, products, KEYS, lookback_days, trailing_days)
 
 
 def facts_of_windows(
     windowed: DataFrame,
+    bought: DataFrame,
     keys: list[str],
     lookback_days: int = LOOKBACK_DAYS,
     trailing_days: tuple[int, ...] = TRAILING_DAYS,
 ) -> DataFrame:
-    """Snapshot columns of lines already paired with cutoffs, one row per ``keys`` (customer and cutoff at least)."""
+    """Snapshot columns of invoices and products already paired with cutoffs, one row per ``keys`` (customer and cutoff at least)."""
     invoices = invoice_facts(windowed, trailing_days, keys)
 
     # Second level: invoices sharing a purchase time (non-purchase invoices
@@ -225,8 +258,7 @@ def facts_of_windows(
     customers = by_time.groupBy(*keys).agg(*aggs).where(F.col("Lines") > 0)
 
     products = (
-        windowed.where("purchase")
-        .select(*keys, "StockCode")
+        bought.select(*keys, "StockCode")
         .distinct()
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("Unique_Products"))
@@ -324,8 +356,7 @@ def window_purchase_gaps(
     horizon_days: int = HORIZON_DAYS,
 ) -> DataFrame:
     """Gaps between consecutive purchase invoices within each snapshot window."""
-    windowed = windowed_lines(clean, cutoffs, lookback_days, horizon_days)
-    return purchase_gaps(invoice_facts(windowed))
+    return purchase_gaps(invoice_facts(windowed_invoices(clean, cutoffs, lookback_days, horizon_days)))
 
 
 def label_horizon_rates(

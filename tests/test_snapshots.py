@@ -80,3 +80,10 @@ def test_calendar_fails_without_a_supported_cutoff(spark):
     clean = clean_lines(raw_lines(spark, rows))
     with pytest.raises(NoCutoffError):
         collect_cutoffs(cutoff_calendar(clean))
+
+
+def test_scan_reads_only_the_dates_of_the_windows(spark, scratch_dir, capsys):
+    clean_lines(raw_lines(spark, EDGE_ROWS)).write.parquet(f"{scratch_dir}/clean")
+    build_panel(spark.read.parquet(f"{scratch_dir}/clean"), [dt.date(2011, 3, 31)]).explain("formatted")
+    pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
+    assert len(pushed) >= 2 and all("GreaterThanOrEqual(InvoiceDate" in line for line in pushed)
