@@ -8,7 +8,7 @@ cost linear in the panel however many folds there are.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.dates import midnight
@@ -102,43 +102,30 @@ def design_matrix(panel: DataFrame, features: list[str] = MODEL_FEATURES) -> Dat
     )
 
 
-def _long_features(panel: DataFrame, features: list[str]) -> DataFrame:
-    cells = F.explode(
-        F.array(*[F.struct(F.lit(f).alias("Feature"), F.col(f).cast("double").alias("x")) for f in features])
-    ).alias("c")
-    return panel.select("Cutoff_Date", cells).select("Cutoff_Date", "c.Feature", "c.x")
-
-
 def scaler_statistics(panel: DataFrame, folds: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
     """Mean and population standard deviation of each input over each fold's
     training rows; the deviation is 1 for a constant input.
 
-    Sums per date are taken around each feature's overall mean, so pooling
-    them per fold stays accurate for inputs with large values.
+    One pass over the panel gives each date's means and variances. They are pooled
+    around the fold's own mean, which stays accurate for inputs with large values.
     """
-    long = _long_features(panel, features)
-    centre = long.groupBy("Feature").agg(F.avg("x").alias("c"))
-    per_date = (
-        long.join(F.broadcast(centre), "Feature")
-        .groupBy("Cutoff_Date", "Feature", "c")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.sum(F.col("x") - F.col("c")).alias("s1"),
-            F.sum((F.col("x") - F.col("c")) * (F.col("x") - F.col("c"))).alias("s2"),
-            F.min("x").alias("lo"),
-            F.max("x").alias("hi"),
-        )
-    )
-    pooled = (
+
+    def summary(f: str) -> Column:
+        x = F.col(f).cast("double")
+        return F.struct(F.lit(f).alias("Feature"), F.avg(x).alias("mean"), F.var_pop(x).alias("var"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+
+    wide = panel.groupBy("Cutoff_Date").agg(F.count(F.lit(1)).alias("n"), *[summary(f).alias(f) for f in features])
+    per_date = wide.select("Cutoff_Date", "n", F.inline(F.array(*features)))
+    fold = Window.partitionBy("Test_Cutoff", "Feature")
+    parts = (
         folds.select("Test_Cutoff", F.col("Train_Cutoff").alias("Cutoff_Date"))
         .join(per_date, "Cutoff_Date")
-        .groupBy("Test_Cutoff", "Feature", "c")
-        .agg(F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+        .withColumn("centre", F.sum(F.col("n") * F.col("mean")).over(fold) / F.sum("n").over(fold))
     )
-    shift = F.col("s1") / F.col("n")
-    var = F.greatest(F.col("s2") / F.col("n") - shift * shift, F.lit(0.0))
-    std = F.when((F.col("hi") == F.col("lo")) | (var == 0), F.lit(1.0)).otherwise(F.sqrt(var))
-    return pooled.select("Test_Cutoff", "Feature", (F.col("c") + shift).alias("Mean"), std.alias("Std"))
+    off = F.col("mean") - F.col("centre")
+    var = F.sum(F.col("n") * (F.col("var") + off * off)) / F.sum("n")
+    constant = (F.max("hi") == F.min("lo")) | (var == 0)
+    return parts.groupBy("Test_Cutoff", "Feature", F.col("centre").alias("Mean")).agg(F.when(constant, F.lit(1.0)).otherwise(F.sqrt(var)).alias("Std"))
 
 
 def class_weights(panel: DataFrame, folds: DataFrame) -> DataFrame:

@@ -467,7 +467,8 @@ def model_segment_metrics(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     best = scores.best_model(modelling.leaderboard_of(inputs.model_folds()))
     panel = inputs.panel().select("CustomerID", "Cutoff_Date", "Target", "Frequency", "Recency")
-    rows = inputs.model_predictions().join(panel, ["CustomerID", "Cutoff_Date", "Target"], "left")
+    predictions = inputs.model_predictions().where(F.col("Model") == best.first()["Model"])
+    rows = predictions.join(panel, ["CustomerID", "Cutoff_Date", "Target"], "left")
     report = scores.segment_metrics(rows, best)
     path = inputs.ws.path("reports", "segment_metrics")
     jobs.write_table(report.coalesce(1), path)
