@@ -1,13 +1,16 @@
 """Boosted trees of several training sets, fitted together."""
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from rebuy.operators.boosting import BINS, _best_splits
+from rebuy.operators.boosting import BINS, BoostedTrees, _best_splits
 from rebuy.operators.models import ModelSettings, fit_boosted_models, score
-from rebuy.schema import MODEL_FEATURES
+from rebuy.plans.modelling import backtest, load_saved, refit_and_save
+from rebuy.schema import BOOSTED, MODEL_FEATURES
 
 QUICK = ModelSettings(boosted_rounds=6, boosted_rate=0.3)
 
@@ -60,3 +63,14 @@ def test_best_splits_match_a_search_over_every_cut():
         best = max(found)
         assert (which[node], codes[node]) == best[1:3]
         assert (gains[node], *leaves[node]) == pytest.approx((best[0], *best[3:]))
+
+
+def test_backtest_and_refit_use_the_trees_fitted_together(spark, scratch_dir):
+    dates = [dt.date(2022, m, 28) for m in (1, 2, 3)]
+    panel = _rows(spark).select(
+        F.col("id").alias("CustomerID"), F.element_at(F.array(*map(F.lit, dates)), F.col("part") + 1).alias("Cutoff_Date"), "Target", *MODEL_FEATURES
+    )
+    predictions, info = backtest(spark, panel, f"{scratch_dir}/out", [BOOSTED], settings=QUICK)
+    assert predictions.count() == 600 and sorted(r.Train_Customers for r in info.collect()) == [300, 600]
+    assert refit_and_save(spark, panel, BOOSTED, f"{scratch_dir}/model", QUICK).first().Train_Rows == 900
+    assert isinstance(load_saved(spark, f"{scratch_dir}/model")[0].stages[-1], BoostedTrees)
