@@ -1,9 +1,11 @@
 """Boosted trees of several training sets, fitted together."""
 
 import datetime as dt
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -34,6 +36,27 @@ def test_passes_do_not_grow_with_the_number_of_training_sets(spark):
     assert 0 < jobs[1] <= jobs[0]
 
 
+def test_rows_of_one_partition_take_no_job_per_round(spark):
+    rows, jobs = _rows(spark), []
+    for rounds in (2, 12):
+        spark.sparkContext.setJobGroup(f"rounds-{rounds}", "boosting")
+        fit_boosted_models(rows, F.col("part"), np.array([[1, 1, 0], [0, 0, 1]], bool), replace(QUICK, boosted_rounds=rounds))
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"rounds-{rounds}")))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0]
+
+
+def test_trees_are_the_same_whether_tasks_share_sums_or_not(spark, monkeypatch):
+    rows, found = _rows(spark), []
+    for partitions in (1, 2):
+        # The rows lie in one partition both times; the second fit adds up sums as if there were more.
+        if partitions > 1:
+            monkeypatch.setattr(RDD, "getNumPartitions", lambda self: partitions)
+        models = fit_boosted_models(rows, F.col("part"), np.array([[1, 1, 0], [0, 0, 1]], bool), QUICK)
+        found.append([{p.name: v for p, v in m.stages[-1].extractParamMap().items()} for m in models])
+    assert found[0] == found[1]
+
+
 def test_each_model_learns_from_its_own_rows_and_can_be_saved(spark, scratch_dir):
     rows = _rows(spark)
     models = fit_boosted_models(rows, F.col("part"), np.array([[1, 1, 0], [0, 0, 1]], bool), QUICK)
