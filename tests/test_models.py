@@ -56,6 +56,23 @@ def test_logistic_solves_weighted_l2_objective(spark):
         assert got[name] == pytest.approx(value, rel=1e-4, abs=1e-5), name
 
 
+def test_logistic_settles_in_few_passes_on_nearly_dependent_inputs(spark):
+    rows = _planted(spark, n=600).withColumn("Net_Monetary", F.col("Frequency") * 1000 + F.rand(1) * 1e-3)
+    spark.sparkContext.setJobGroup("logistic", "logistic")
+    model, _ = fit_model(LOGISTIC, rows)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("logistic"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs < 25
+    got, want = dict(coefficients(model)), _newton_reference(rows.toPandas())
+    assert got == pytest.approx(want, rel=1e-4, abs=1e-5)
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_logistic_of_one_class_always_predicts_it(spark, label):
+    rows = _planted(spark, n=50).withColumn("Target", F.lit(label))
+    assert {r.Purchase_Probability for r in score(fit_model(LOGISTIC, rows)[0], rows).collect()} == {float(label)}
+
+
 @pytest.mark.parametrize("name,settings", [(FOREST, ModelSettings(forest_trees=40)), (BOOSTED, ModelSettings(boosted_rounds=30))])
 def test_trees_learn_planted_signal(spark, name, settings):
     rows = _planted(spark)
