@@ -1,6 +1,7 @@
 """Stored tables, CSV input and shared model fits."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -65,3 +66,23 @@ def test_backtests_share_fits_by_training_dates(spark, scratch_dir, monkeypatch)
     assert len(fits) == 6 and plain.count() == 600
     purged, info = modelling.backtest(spark, panel, f"{scratch_dir}/purged", [LOGISTIC], purge_days=90, **shared)
     assert len(fits) == 6 and purged.count() > 0 and info.count() < 6
+
+
+def test_folds_of_a_model_are_scored_together_with_their_own_thresholds(spark, scratch_dir):
+    dates = [dt.date(2022, m, 28) for m in (1, 2, 3)]
+    columns = [F.pmod(F.xxhash64("id", F.lit(f)), F.lit(100)).cast("double").alias(f) for f in MODEL_FEATURES]
+    panel = spark.range(240).select("id", *columns).select(
+        F.col("id").alias("CustomerID"), F.element_at(F.array(*map(F.lit, dates)), (F.col("id") % 3 + 1).cast("int")).alias("Cutoff_Date"),
+        (F.col(MODEL_FEATURES[0]) + F.col("id") % 40 > 70).cast("int").alias("Target"), *MODEL_FEATURES,
+    ).cache()
+    predictions, info = modelling.backtest(spark, panel, f"{scratch_dir}/out", [LOGISTIC], fits_dir=f"{scratch_dir}/fits")
+    # One table of predictions and one of fold sizes, however many folds there are.
+    assert len(os.listdir(f"{scratch_dir}/out/logistic_regression")) == 2
+    found = {r.Test_Cutoff: r for r in info.collect()}
+    used = {(r.Cutoff_Date, r.Selected_Threshold) for r in predictions.collect()}
+    assert predictions.count() == 160 and used == {(d, r.Train_Selected_Threshold) for d, r in found.items()}
+    for test, trains in (dates[1], dates[:1]), (dates[2], dates[:2]):
+        rows = panel.where(F.col("Cutoff_Date").isin(trains))
+        alone = modelling.train_threshold(modelling.score(modelling.fit_model(LOGISTIC, rows)[0], rows))
+        assert (found[test].Train_Selected_Threshold, found[test].Train_Macro_F1_At_Threshold) == alone
+        assert (found[test].Train_Cutoffs, found[test].Train_Customers) == (len(trains), 80 * len(trains))
