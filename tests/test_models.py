@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rebuy.operators import logistic
 from rebuy.operators.metrics import roc_auc
 from rebuy.operators.models import ModelSettings, coefficients, feature_importance, fit_model, score
 from rebuy.schema import BOOSTED, FOREST, LOGISTIC, MODEL_FEATURES
@@ -97,3 +98,16 @@ def test_saved_pipeline_scores_like_the_fitted_one(spark, scratch_dir):
     a = {r.CustomerID: r.Purchase_Probability for r in score(model, rows).collect()}
     b = {r.CustomerID: r.Purchase_Probability for r in score(again, rows).collect()}
     assert a == b
+
+
+def test_logistic_of_few_rows_takes_one_pass_over_the_input(spark, monkeypatch):
+    rows = _planted(spark, n=600).repartition(6).cache()
+    rows.count()
+    spark.sparkContext.setJobGroup("one pass", "one pass")
+    together = dict(coefficients(fit_model(LOGISTIC, rows)[0]))
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("one pass"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # Few jobs count the rows, and one fits the model; its steps take no jobs of their own.
+    assert 0 < jobs <= 5
+    monkeypatch.setattr(logistic, "PARTITION_ROWS", 100)
+    assert together == pytest.approx(dict(coefficients(fit_model(LOGISTIC, rows)[0])), rel=1e-7, abs=1e-9)
