@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rebuy.operators import logistic
 from rebuy.operators.metrics import roc_auc
-from rebuy.operators.models import ModelSettings, coefficients, feature_importance, fit_model, score
+from rebuy.operators.models import ModelSettings, coefficients, feature_importance, fit_model, score, score_sets
 from rebuy.schema import BOOSTED, FOREST, LOGISTIC, MODEL_FEATURES
 
 
@@ -111,3 +111,16 @@ def test_logistic_of_few_rows_takes_one_pass_over_the_input(spark, monkeypatch):
     assert 0 < jobs <= 5
     monkeypatch.setattr(logistic, "PARTITION_ROWS", 100)
     assert together == pytest.approx(dict(coefficients(fit_model(LOGISTIC, rows)[0])), rel=1e-7, abs=1e-9)
+
+
+@pytest.mark.parametrize("name", [LOGISTIC, FOREST, BOOSTED])
+def test_models_score_their_own_sets_in_one_pass(spark, name):
+    rows = _planted(spark, n=400).cache()
+    few = ModelSettings(forest_trees=5, boosted_rounds=5)
+    group = (F.col("CustomerID") % 3).cast("int")
+    members = np.array([[True, False, True], [False, True, True]])
+    parts = [rows.where(group != 1), rows.where(group != 0)]
+    models = [fit_model(name, part, few)[0] for part in parts]
+    got = {(r.Set, r.CustomerID): r.Purchase_Probability for r in score_sets(models, rows, group, members).collect()}
+    want = {(k, r.CustomerID): r.Purchase_Probability for k, (m, part) in enumerate(zip(models, parts)) for r in score(m, part).collect()}
+    assert got == pytest.approx(want, abs=1e-12)
