@@ -1,10 +1,11 @@
 import datetime as dt
+import re
 
 import pytest
 
 from rebuy.operators.calendar import collect_cutoffs, cutoff_calendar
 from rebuy.operators.cleaning import clean_lines
-from rebuy.operators.snapshots import build_panel
+from rebuy.operators.snapshots import build_panel, snapshot_facts
 from tests.conftest import EDGE_ROWS, raw_lines
 
 EXPECTED = {
@@ -87,3 +88,11 @@ def test_scan_reads_only_the_dates_of_the_windows(spark, scratch_dir, capsys):
     build_panel(spark.read.parquet(f"{scratch_dir}/clean"), [dt.date(2011, 3, 31)]).explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
     assert len(pushed) >= 2 and all("GreaterThanOrEqual(InvoiceDate" in line for line in pushed)
+
+
+def test_rows_repeated_for_every_cutoff_are_not_shuffled(spark):
+    facts = snapshot_facts(clean_lines(raw_lines(spark, EDGE_ROWS)), [dt.date(2022, 3, 31), dt.date(2022, 4, 30)])
+    shuffles = re.findall(r"hashpartitioning\(([^)]*)\)", facts._jdf.queryExecution().executedPlan().toString())
+    assert any("InvoiceNo" in keys for keys in shuffles)
+    # After a row is repeated, only the finished numbers of a customer and cutoff may move.
+    assert not [keys for keys in shuffles if "Cutoff_Date" in keys and re.search("InvoiceNo|StockCode|purchase_time", keys)]
